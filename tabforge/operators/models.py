@@ -181,7 +181,7 @@ class TruncatedBoosting:
     def predict(self, rows: DataFrame, keep: Sequence[str],
                 prediction_col: str = "prediction") -> DataFrame:
         current = rows.select(*keep, "features", F.lit(0.0).alias("_acc"))
-        held = []
+        previous = None
         for start in range(0, len(self.trees), self.batch):
             step = current
             total = F.col("_acc")
@@ -192,9 +192,9 @@ class TruncatedBoosting:
             current = step.select(*keep, "features", total.alias("_acc")).persist(
                 StorageLevel.MEMORY_AND_DISK)
             current.count()
-            held.append(current)
-        for df in held[:-1]:
-            df.unpersist()
+            if previous is not None:
+                previous.unpersist()
+            previous = current
         return current.select(*keep, F.col("_acc").alias(prediction_col))
 
     def feature_importances(self) -> list[float]:

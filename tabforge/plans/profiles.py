@@ -270,3 +270,15 @@ def duplicate_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.count(F.lit(1)).alias("_variants"))
     return per_id.where(F.col("copies") > 1).select(
         "id", "copies", (F.col("_variants") == 1).alias("identical"))
+
+
+def price_per_bedroom_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location: listings with a positive bedroom count, and the mean and exact median of
+    price per bedroom, a size-adjusted price level for comparing locations."""
+    rows = training_rows(spark, data_dir).where(F.col("loc").isNotNull() & (F.col("bedroom") > 0))
+    rows = rows.select("loc", (F.col("price") / F.col("bedroom")).alias("ppb"))
+    med = prof.exact_quantiles(rows, "ppb", ["loc"], [0.5])
+    means = rows.groupBy("loc").agg(F.avg("ppb").alias("mean_price_per_bedroom"))
+    return med.join(means, "loc").select("loc", F.col("n").alias("listings"),
+                                         "mean_price_per_bedroom",
+                                         F.col("q0500").alias("median_price_per_bedroom"))

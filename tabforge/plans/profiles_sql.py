@@ -269,3 +269,10 @@ WITH v AS (
 SELECT id, sum(c)::BIGINT AS copies, count(*) = 1 AS identical
 FROM v GROUP BY id HAVING sum(c) > 1
 """
+
+PRICE_PER_BEDROOM_BY_LOCATION_SQL = f"""
+WITH {LISTING_CTES}
+SELECT loc, count(*)::BIGINT AS listings, avg(price / bedroom) AS mean_price_per_bedroom,
+       quantile_cont(price / bedroom, 0.5) AS median_price_per_bedroom
+FROM train WHERE loc IS NOT NULL AND bedroom > 0 GROUP BY loc
+"""

@@ -13,7 +13,8 @@ NAMES = ["missing_ratio", "data_profile_report", "box_stats", "location_price_le
          "price_outlier_report", "spelling_variant_report", "title_room_crosstab",
          "price_histogram", "missingness_profile", "mean_by_category", "mean_by_two_categories",
          "correlation_matrix", "violin_density", "scatter_bins", "unseen_category_report",
-         "train_test_category_drift", "duplicate_listing_report"]
+         "train_test_category_drift", "duplicate_listing_report",
+         "price_per_bedroom_by_location"]
 
 
 @pytest.mark.parametrize("name", NAMES)
