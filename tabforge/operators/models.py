@@ -8,8 +8,9 @@ Models come from ``pyspark.ml``; training is distributed by Spark. What this mod
   reached. The truncated model is the first ``best_round`` trees of the fit
   (``TruncatedBoosting``): it scores rows by summing those trees' weighted predictions, so no
   refit is needed.
-* **Folds in parallel.** A fit issues many small jobs; the k fold fits run from a thread pool so
-  their jobs share the cluster.
+* **Folds in parallel.** A fit issues many small jobs; the k fold fits run from a thread pool
+  (one fit per core at most) so their jobs share the cluster, and each fit's rows are coalesced
+  to a partition count proportional to their size.
 * **Missing values.** Spark's trees reject NaN, so each feature's NULLs are set below the
   feature's minimum, where a single split can isolate them.
 """
@@ -148,18 +149,52 @@ class FoldFits:
     sizes: dict[int, int] = field(default_factory=dict)
 
 
+PARTITION_BYTES = 64 << 20
+
+
+def size_bounded(rows: DataFrame, count: int, width: int,
+                 partition_bytes: int = PARTITION_BYTES) -> DataFrame:
+    """``rows`` coalesced (no shuffle) to about one partition per ``partition_bytes`` of dense
+    feature vectors of ``width`` doubles.
+
+    A tree fit runs several jobs per round, each with one task per partition; on a small
+    training set, empty-ish partitions only add scheduling cost, while on a large one the
+    partition count stays proportional to the data.
+    """
+    wanted = max(1, math.ceil(count * (8 * width + 64) / partition_bytes))
+    return rows.coalesce(wanted)
+
+
+def fit_concurrency(spark_context, tasks: int) -> int:
+    """Fits to run at once: one per core of the cluster, at most ``tasks``."""
+    return max(1, min(tasks, spark_context.defaultParallelism))
+
+
 def fit_folds(matrix: DataFrame, preset: BoostingPreset, folds: Sequence[int],
               fold_col: str = "fold", parallelism: int | None = None) -> FoldFits:
     """One early-stopped fit per fold (trained on the other folds, stopped on this one), run
-    concurrently."""
-    def one(f: int):
-        train = matrix.where(F.col(fold_col) != f).select("features", "label")
-        valid = matrix.where(F.col(fold_col) == f).select("features", "label")
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-        return f, fit_early_stopped(train, valid, preset), valid.count()
+    concurrently.
 
-    with ThreadPoolExecutor(max_workers=parallelism or len(folds)) as pool:
+    The fold's training rows are not cached here: the booster caches its own binned copy of
+    its input, so only the (smaller) validation part is persisted.
+    """
+    sizes = {r[fold_col]: r["n"] for r in matrix.groupBy(fold_col).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    width = matrix.select("features").first()["features"].size
+    total = sum(sizes.values())
+
+    def one(f: int):
+        n = sizes.get(f, 0)
+        train = size_bounded(matrix.where(F.col(fold_col) != f).select("features", "label"),
+                             total - n, width)
+        valid = size_bounded(matrix.where(F.col(fold_col) == f).select("features", "label"),
+                             n, width).persist(StorageLevel.MEMORY_AND_DISK)
+        fit = fit_early_stopped(train, valid, preset)
+        valid.unpersist()
+        return f, fit, n
+
+    workers = parallelism or fit_concurrency(matrix.sparkSession.sparkContext, len(folds))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         results = list(pool.map(one, folds))
     return FoldFits({f: fit for f, fit, _ in results}, {f: n for f, _, n in results})
 

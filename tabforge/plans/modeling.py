@@ -130,7 +130,8 @@ def baseline_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full run: both CV scores are fitted (and cached for reporting), and test prices are
     the mean of the five engineered-feature fold models."""
-    fold_fits(spark, data_dir, "baseline")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda name: fold_fits(spark, data_dir, name), ("baseline", "engineered")))
     return _ensemble(_fold_predictions(spark, data_dir, "engineered"))
 
 
@@ -143,15 +144,21 @@ def run_report(spark: SparkSession, data_dir: str) -> dict[str, float]:
     return out
 
 
+def _fit_rows(rows: DataFrame) -> DataFrame:
+    """(features, label) rows coalesced to a partition count proportional to their size."""
+    rows = rows.select("features", "label")
+    first = rows.first()
+    return md.size_bounded(rows, rows.count(), first["features"].size if first else 1)
+
+
 def _holdout(spark: SparkSession, data_dir: str):
     def build():
         train = assembled(spark, data_dir, "engineered").where(F.col("split") == "train")
         parts = assign_holdout(train, valid_fraction=0.2, seed=0).persist(
             StorageLevel.MEMORY_AND_DISK)
-        fit_rows = parts.where(F.col("part") == "fit").select("features", "label").persist()
-        valid_rows = parts.where(F.col("part") == "valid").select("id", "features", "label")
-        fit = md.fit_early_stopped(fit_rows, valid_rows.select("features", "label"),
-                                   HOLDOUT_PRESET)
+        fit_rows = _fit_rows(parts.where(F.col("part") == "fit"))
+        valid_rows = _fit_rows(parts.where(F.col("part") == "valid"))
+        fit = md.fit_early_stopped(fit_rows, valid_rows, HOLDOUT_PRESET)
         return parts, fit
     return _memo(("holdout", data_dir), build)
 
@@ -180,8 +187,7 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     features, aligned to training order)."""
     def build():
         train = assembled(spark, data_dir, "baseline").where(F.col("split") == "train")
-        return RATE043_DEPTH6.estimator(RATE043_DEPTH6.max_rounds).fit(
-            train.select("features", "label").persist())
+        return RATE043_DEPTH6.estimator(RATE043_DEPTH6.max_rounds).fit(_fit_rows(train))
     model = _memo(("batch", data_dir), build)
     return md.predict(model, test_matrix(spark, data_dir, "baseline"), ["id"], "price")
 
@@ -241,13 +247,13 @@ def random_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = training_matrix(spark, data_dir, "engineered", K)
 
     def one(f: int):
-        model = md.random_forest().fit(matrix.where(F.col("fold") != f))
+        model = md.random_forest().fit(_fit_rows(matrix.where(F.col("fold") != f)))
         scored = md.predict(model, matrix.where(F.col("fold") == f), ["label"])
         e = F.col("label") - F.col("prediction")
         r = scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse")).first()
         return f, r["n"], r["rmse"]
 
-    with ThreadPoolExecutor(max_workers=K) as pool:
+    with ThreadPoolExecutor(max_workers=md.fit_concurrency(spark.sparkContext, K)) as pool:
         rows = list(pool.map(one, range(1, K + 1)))
     per_fold = spark.createDataFrame(rows, "fold int, n bigint, rmse double")
     summary = per_fold.agg(F.lit(0).alias("fold"), F.sum("n").cast("bigint").alias("n"),
@@ -290,12 +296,15 @@ def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def notebook_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean k-fold RMSE of three boosted-tree presets on baseline (20 folds) and engineered
     (5 folds) features, every preset on the same folds of a feature set."""
+    groups = [(feature_set, k, preset) for feature_set, k in NOTEBOOK_FOLDS.items()
+              for preset in NOTEBOOK_PRESETS]
+    # The presets of a feature set fit side by side; each group bounds its own fold fits.
+    with ThreadPoolExecutor(max_workers=len(NOTEBOOK_PRESETS)) as pool:
+        fitted = list(pool.map(lambda g: fold_fits(spark, data_dir, g[0], g[2], g[1]), groups))
     rows = []
-    for feature_set, k in NOTEBOOK_FOLDS.items():
-        for preset in NOTEBOOK_PRESETS:
-            fits = fold_fits(spark, data_dir, feature_set, preset, k)
-            mean = sum(f.best_rmse for f in fits.fits.values()) / k
-            rows.append((preset.name, feature_set, k, sum(fits.sizes.values()), mean))
+    for (feature_set, k, preset), fits in zip(groups, fitted):
+        mean = sum(f.best_rmse for f in fits.fits.values()) / k
+        rows.append((preset.name, feature_set, k, sum(fits.sizes.values()), mean))
     return spark.createDataFrame(rows, "model string, feature_set string, folds int, "
                                        "valid_rows bigint, mean_rmse double")
 

@@ -67,3 +67,23 @@ def test_kmeans_fixed_point(spark):
     for c, members in by_cluster.items():
         mean = sum(members) / len(members)
         assert max(abs(mean - centers[c])) < 1e-9
+
+
+def test_size_bounded_partitions(spark):
+    rows = _rows(spark, n=100).repartition(6)
+    assert md.size_bounded(rows, 100, 3).rdd.getNumPartitions() == 1
+    # 1000 rows of 3 doubles at 1 KiB per partition: about 88 bytes per row, so 86 wanted;
+    # coalesce never adds partitions, so the 6 stay.
+    assert md.size_bounded(rows, 1000, 3, partition_bytes=1024).rdd.getNumPartitions() == 6
+    assert md.size_bounded(rows, 100, 3, partition_bytes=3000).rdd.getNumPartitions() == 3
+
+
+def test_fit_folds_sizes_and_stops(spark):
+    from pyspark.sql import functions as F
+    rows = _rows(spark, n=200).withColumn("fold", (F.col("id") % 4 + 1).cast("int"))
+    preset = md.BoostingPreset("t", 0.3, 3, 40, patience=5)
+    fits = md.fit_folds(rows, preset, [1, 2, 3, 4], parallelism=2)
+    assert fits.sizes == {1: 50, 2: 50, 3: 50, 4: 50}
+    for fit in fits.fits.values():
+        assert fit.best_round <= fit.stopped_round <= 40
+        assert fit.best_rmse == min(fit.curve) and math.isfinite(fit.best_rmse)
