@@ -100,9 +100,15 @@ class EarlyStopped:
 
 
 def first_stage(preset: BoostingPreset) -> int:
-    """Rounds of the first fitting stage: about 16 / learning rate, where shrunken boosting
-    typically levels off, and at least twice the patience."""
-    return min(preset.max_rounds, max(2 * preset.patience, math.ceil(16 / preset.learning_rate)))
+    """Rounds of the first fitting stage: 20 / learning rate (shrinkage adding up to twenty full
+    steps, past where shrunken boosting usually levels off), and at least twice the patience.
+
+    Stages only decide how much is fitted before the patience rule is checked; tree ``m`` is
+    the same whatever the stage, so the result does not depend on this choice. A stage that ends
+    without a stop is refitted from scratch at twice the rounds, so a first stage that is too
+    short costs more than one that is a little too long.
+    """
+    return min(preset.max_rounds, max(2 * preset.patience, math.ceil(20 / preset.learning_rate)))
 
 
 def fit_early_stopped(train: DataFrame, valid: DataFrame, preset: BoostingPreset,
