@@ -110,22 +110,6 @@ def engineered_table(spark: SparkSession, data_dir: str) -> FeatureTable:
             else:
                 indicators[name] = F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))
 
-    # Step 7: cross counts per group, one column per feature name (conditional aggregation over
-    # the small count table; columns get positional names).
-    cross = enc.cross_counts(rows, CROSS_PAIRS).persist()
-    cross_names = {}
-    for a in CATEGORIES:
-        names = sorted(r["name"] for r in cross.where(F.col("a_column") == a)
-                       .select("name").distinct().collect())
-        if len(names) > MAX_LEVELS:
-            raise ValueError("cross-count vocabulary larger than MAX_LEVELS")
-        cross_names[a] = names
-        aggs = [F.coalesce(F.max(F.when(F.col("name") == n, F.col("count"))), F.lit(0))
-                .cast("double").alias(f"_x_{a}_{j}") for j, n in enumerate(names)]
-        wide = (cross.where(F.col("a_column") == a).groupBy("a_value").agg(*aggs)
-                .withColumnRenamed("a_value", a))
-        ranked = ranked.join(broadcast_if_small(wide), a, "left")
-
     # Step 8: crossed key and its room means.
     ranked = ranked.withColumn("loc/title", cross_key("loc", "title"))
     means = enc.key_means(ranked, "loc/title", ROOMS, suffix="_mean").select(
@@ -142,6 +126,27 @@ def engineered_table(spark: SparkSession, data_dir: str) -> FeatureTable:
     ranked = ranked.join(broadcast_if_small(codes.withColumnRenamed("_code", "_lt_code")),
                          "loc/title", "left")
 
+    # Step 7: cross counts per group, one column per feature name (a pivot of the small count
+    # table; columns get positional names). These blocks are joined last: the table is too wide
+    # for whole-stage code generation, so every join after them would copy all their columns.
+    cross = enc.cross_counts(rows, CROSS_PAIRS).persist()
+    cross_names = {}
+    for a in CATEGORIES:
+        names = sorted(r["name"] for r in cross.where(F.col("a_column") == a)
+                       .select("name").distinct().collect())
+        if len(names) > MAX_LEVELS:
+            raise ValueError("cross-count vocabulary larger than MAX_LEVELS")
+        cross_names[a] = names
+        # Pivot on each name's position: names may differ only in letter case.
+        index = spark.createDataFrame(list(enumerate(names)), "_j int, name string")
+        pivoted = (cross.where(F.col("a_column") == a).join(F.broadcast(index), "name")
+                   .groupBy("a_value").pivot("_j", list(range(len(names))))
+                   .agg(F.first("count")))
+        wide = pivoted.select(F.col("a_value").alias(a), *[
+            F.coalesce(F.col(f"`{j}`"), F.lit(0)).cast("double").alias(f"_x_{a}_{j}")
+            for j in range(len(names))])
+        ranked = ranked.join(broadcast_if_small(wide), a, "left")
+
     features: dict = {}
     features.update({c: F.col(f"_{c}_te") for c in ("loc", "title", "bedroom")})
     features.update({m: F.col(m) for m in ROOMS if m != "bedroom"})
