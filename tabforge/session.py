@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",
@@ -64,6 +64,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The rows written once as a table in the shared folder, and read from there.
+
+    What follows no longer depends on executors that computed the rows, and never computes them
+    again.
+    """
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
