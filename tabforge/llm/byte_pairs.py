@@ -204,13 +204,13 @@ def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Per document: number of tokens, SHA-256 of the ids and of the text decoded from them.
+    """Per document: token ids, their number, SHA-256 of the ids and of the text decoded from them.
 
     The first digest is that of the decimal ids joined by commas. Each row of the input gives one
     row; a missing text counts as empty.
     """
     tokens = docs.select("doc_id", encoded(F.col("text"), ranks).alias("ids"))
     return tokens.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import byte_pairs, mixing, near_duplicates, quality, repeated_lines, toxic_spans
+from tabforge.llm import (byte_pairs, language_model, mixing, near_duplicates, quality, repeated_lines,
+                          toxic_spans, vector_links, vector_search, web_archives)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,7 +19,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Byte-pair tokens of every document: their number, and digests of ids and decoded text."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = byte_pairs.read_ranks(spark, f"{folder}/byte_bpe_multi_50k.tiktoken")
-    return byte_pairs.token_digests(_table(spark, data_dir, "documents"), ranks)
+    return byte_pairs.token_digests(_table(spark, data_dir, "documents"), ranks).drop("ids")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,31 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mixing.mixed(_table(spark, data_dir, "documents"), [3, 1, 2], 1.5, 2)
     return mix.select("row.doc_id", "size", "source_size", "target",
                       (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the highest inner products for every 50th vector, in whole 256ths."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256).cast("double"))
+    ).alias("vector"))
+    found = vector_search.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.95 or more, and its group of linked ones."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return vector_links.linked_vectors(vectors, 0.95)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from the archives that this job writes."""
+    index = web_archives.write_archives(_table(spark, data_dir, "pages"))
+    return web_archives.read_archives(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document's words follow from the trigrams of the whole corpus."""
+    return language_model.backoff_scores(_table(spark, data_dir, "documents"))
