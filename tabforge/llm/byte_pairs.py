@@ -142,6 +142,16 @@ def _database() -> duckdb.DuckDBPyConnection:
     return duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
 
 
+def _joined(lists: pa.ListArray) -> Iterator[bytes]:
+    """Each list's byte strings as one; they lie next to each other in memory."""
+    parts = lists.flatten().cast(pa.binary())
+    _, ends, data = parts.buffers()
+    at = np.frombuffer(ends, dtype=np.int32)[parts.offset:]
+    bounds = at[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+    raw = data.to_pybytes() if data else b""
+    return (raw[a:b] for a, b in zip(bounds, bounds[1:]))
+
+
 def _slices(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows whose sizes add up to the limit, one row at least."""
     start = total = 0
@@ -194,10 +204,11 @@ def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
                 db.register("ids", pa.table({
                     "text": pa.array(np.repeat(np.arange(start, end), sizes[start:end])),
                     "place": pa.array(np.arange(len(flat))), "token": flat}))
-                done = db.sql(DECODE_SQL).to_arrow_table()
+                done = db.sql(DECODE_SQL).to_arrow_table().combine_chunks()
                 db.unregister("ids")
-                for text, parts in zip(done["text"].to_pylist(), done["parts"], strict=True):
-                    texts[text] = b"".join(parts.as_py())
+                if done.num_rows:
+                    for text, joined in zip(done["text"].to_pylist(), _joined(done["parts"].chunk(0)), strict=True):
+                        texts[text] = joined
             yield pa.array(texts, pa.binary())
 
     return decode(ids)
