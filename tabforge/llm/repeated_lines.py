@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tabforge.session import stored
+
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -68,7 +70,7 @@ def repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
     ).select("doc_id", "text_key", "place", "chunk.*", F.xxhash64("chunk.text").alias("hash")
              ).where("words > 0")
     often = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    found = chunks.join(often, "hash", "left_semi")
+    found = stored(chunks.join(often, "hash", "left_semi"), "repeated-lines")
     first = (found.groupBy("hash", "text").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
              .where("n > 1").drop("n"))
     copies = found.join(first, ["hash", "text"]).select(
