@@ -132,6 +132,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")
                                            ).where("leader < last").drop("last")
+    # Only these texts can take part in a link, so all texts are shuffled once, for this table.
+    texts = stored(texts.join(members.join(shared, "bucket", "left_semi").select(
+        F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "near-duplicates")
     met = stored(members.join(shared, "bucket").where("id <> leader")
                  .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "near-duplicates")
     links = stored(_confirmed(met, sketches, texts), "near-duplicates")
