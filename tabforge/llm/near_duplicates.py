@@ -7,8 +7,8 @@ closely, so one XOR and a bit count rule out candidates that are clearly below t
 is left is confirmed on the full sets.
 
 Groups of copies never become all their pairs: equal sets count as one, and a bucket first links its
-members with its smallest id. Only members that are still in different components afterwards meet
-each other.
+members with a leader from the middle of their group, then with one from what is still apart. Only
+members that are in different components afterwards meet each other, if their sketches are near.
 
 A document with fewer than five words has its whole sequence as its one shingle; without words or
 text its set is empty and it is linked with nothing. Rows with equal ids are one document of
@@ -36,6 +36,7 @@ SAMPLES, BAND_VALUES, SKETCH_BITS = 128, 4, 512
 SIMILAR_PERCENT = 75
 #: At the threshold sketches differ in 57 bits with a standard deviation of 9.
 MOST_BITS_APART = 105
+LEADER_ROUNDS = 2
 
 _random = np.random.default_rng(20_011)
 _FACTORS = _random.integers(0, 2**31, (SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -115,6 +116,14 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
             .where(similar("text_a", "text_b")).select("a", "b"))
 
 
+def _split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their components, of buckets that hold more than one component."""
+    placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")
+                                         ).where("low < high").select("bucket")
+    return stored(placed.join(split, "bucket", "left_semi"), "near-duplicates")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -130,25 +139,35 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = distinct.select("doc_id", "sketch")
 
     members = distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")
-                                           ).where("leader < last").drop("last")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket"), "near-duplicates")
+    # An id that shares its buckets with many others lies in the middle of its group.
+    members = stored(members.join(members.groupBy("id").agg(F.sum("n").alias("weight")), "id").drop("n"),
+                     "near-duplicates")
     # Only these texts can take part in a link, so all texts are shuffled once, for this table.
-    texts = stored(texts.join(members.join(shared, "bucket", "left_semi").select(
-        F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "near-duplicates")
-    met = stored(members.join(shared, "bucket").where("id <> leader")
-                 .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "near-duplicates")
-    links = stored(_confirmed(met, sketches, texts), "near-duplicates")
-
-    linked = connected_components(links)
-    placed = (members.join(shared, "bucket", "left_semi").join(linked, "id", "left")
-              .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")
-                                         ).where("low < high").select("bucket")
-    rest = placed.join(split, "bucket", "left_semi")
-    other = rest.toDF("bucket", "b", "component_b")
-    pairs = (rest.join(other, (rest.bucket == other.bucket) & (rest.component < other.component_b))
-             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-             .join(met, ["a", "b"], "left_anti"))
+    texts = stored(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
+                   "near-duplicates")
+
+    placed = members.withColumn("component", F.col("id"))
+    links = None
+    for _ in range(LEADER_ROUNDS):
+        middle = placed.groupBy("bucket").agg(F.max_by("component", F.struct("weight", "id")).alias("main"))
+        outside = placed.join(middle, "bucket").where("component <> main") if links is not None else placed
+        leaders = outside.groupBy("bucket").agg(
+            F.max(F.struct("weight", "id", "component")).alias("leader")).select("bucket", "leader.id", "leader.component")
+        met = (placed.join(leaders.toDF("bucket", "leader", "its"), "bucket").where("component <> its")
+               .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct())
+        new = stored(_confirmed(met, sketches, texts), "near-duplicates")
+        links = new if links is None else links.union(new)
+        placed = _split_buckets(members, connected_components(links))
+
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i]))
+                 for i in range(SKETCH_BITS // 64)), F.lit(0))
+    rest = placed.join(sketches.withColumnRenamed("doc_id", "id"), "id").select("bucket", "id", "component", "sketch")
+    other = rest.toDF("bucket", "b", "other", "other_sketch")
+    pairs = (rest.join(other, (rest.bucket == other.bucket) & (F.col("component") < F.col("other"))
+                       & (apart <= MOST_BITS_APART))
+             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
     more = _confirmed(pairs, sketches, texts)
 
     copies = signed.join(first, "same").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
