@@ -5,7 +5,8 @@ neighbouring lines closes a chunk, and a long line is a chunk of its own. Insert
 therefore move only the nearest boundaries, and a passage gives the same chunks in every document.
 Chunks that occur more than once, found by hash and confirmed by comparing their bytes, stay in the
 document with the smallest id, at their first place, and go everywhere else. Short repeats, such
-as a heading or a licence line, stay: what goes is a run of repeated chunks of ``min_words`` words.
+as a heading or a licence line, stay: what goes is a run of repeated chunks with ``min_words`` words
+in all, short lines next to a passage among them.
 
 Everything is a DataFrame expression; texts themselves are shuffled only where a chunk repeats and
 where a document changes.
