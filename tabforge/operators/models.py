@@ -1,129 +1,14 @@
-"""Boosted trees with patience-based early stopping, k-fold validation, forests and k-means.
-
-Models come from ``pyspark.ml``; training is distributed by Spark. What this module adds:
-
-* **Patience.** Spark's own validation stop has no patience. A fit runs to a stage cap, the
-  validation RMSE after every round comes from ``evaluateEachIteration`` in one pass, and the
-  patience rule picks the best round; stages double until the rule stops or the round cap is
-  reached. The truncated model is the first ``best_round`` trees of the fit
-  (``TruncatedBoosting``): it scores rows by summing those trees' weighted predictions, so no
-  refit is needed.
-* **Folds in parallel.** A fit issues many small jobs; the k fold fits run from a thread pool
-  (one fit per core at most) so their jobs share the cluster, and each fit's rows are coalesced
-  to a partition count proportional to their size.
-* **Missing values.** Spark's trees reject NaN, so each feature's NULLs are set below the
-  feature's minimum, where a single split can isolate them.
-"""
+"""Model inputs, and k-means with a result that doesn't depend on partitions."""
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from typing import Sequence
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-@dataclass(frozen=True)
-class BoostingPreset:
-    """A squared-error boosted-tree configuration.
-
-    ``learning_rate`` is the shrinkage applied to each tree fitted to the residual. Spark fits
-    each tree to twice the residual (the squared-loss gradient), so its ``stepSize`` is half the
-    learning rate.
-    """
-
-    name: str
-    learning_rate: float
-    max_depth: int
-    max_rounds: int
-    patience: int = 20
-    max_bins: int = 64
-    min_instances_per_node: int = 1
-
-    def estimator(self, rounds: int, seed: int = 0) -> GBTRegressor:
-        return GBTRegressor(featuresCol="features", labelCol="label", lossType="squared",
-                            maxIter=rounds, stepSize=self.learning_rate / 2,
-                            maxDepth=self.max_depth, maxBins=self.max_bins,
-                            minInstancesPerNode=self.min_instances_per_node, seed=seed,
-                            checkpointInterval=100)
-
-
-def patience_stop(curve: Sequence[float], patience: int) -> tuple[int, int, bool]:
-    """(best_round, stopped_round, stopped) for per-round validation losses (round 1 first).
-
-    A round improves when its loss is strictly below every earlier round's. Scanning stops at
-    the first round ``patience`` rounds past the last improving round; ``stopped`` is False when
-    the curve ended first.
-    """
-    best = 0
-    for r in range(1, len(curve)):
-        if curve[r] < curve[best]:
-            best = r
-        elif r - best >= patience:
-            return best + 1, r + 1, True
-    return best + 1, len(curve), False
-
-
-@dataclass
-class EarlyStopped:
-    """One early-stopped fit: the RMSE curve up to the stopping round and the truncated model."""
-
-    preset: BoostingPreset
-    train: DataFrame
-    curve: list[float]
-    best_round: int
-    stopped_round: int
-    _model: object = None
-    _full: object = None
-
-    @property
-    def best_rmse(self) -> float:
-        return self.curve[self.best_round - 1]
-
-    def model(self) -> "TruncatedBoosting":
-        """The model truncated to the best round."""
-        if self._model is None:
-            self._model = TruncatedBoosting(self._full, self.best_round)
-        return self._model
-
-    def full_model(self):
-        """The model as fitted up to the stopping stage (at least ``stopped_round`` trees)."""
-        return self._full
-
-
-def first_stage(preset: BoostingPreset) -> int:
-    """Rounds of the first fitting stage: 20 / learning rate (shrinkage adding up to twenty full
-    steps, past where shrunken boosting usually levels off), and at least twice the patience.
-
-    Stages only decide how much is fitted before the patience rule is checked; tree ``m`` is
-    the same whatever the stage, so the result does not depend on this choice. A stage that ends
-    without a stop is refitted from scratch at twice the rounds, so a first stage that is too
-    short costs more than one that is a little too long.
-    """
-    return min(preset.max_rounds, max(2 * preset.patience, math.ceil(20 / preset.learning_rate)))
-
-
-def fit_early_stopped(train: DataFrame, valid: DataFrame, preset: BoostingPreset,
-                      stage: int | None = None) -> EarlyStopped:
-    """Fit with patience-based early stopping on ``valid`` (columns ``features``, ``label``)."""
-    rounds = stage or first_stage(preset)
-    while True:
-        full = preset.estimator(rounds).fit(train)
-        curve = [math.sqrt(v) for v in full.evaluateEachIteration(valid, "squared")]
-        best, stopped, done = patience_stop(curve, preset.patience)
-        if done or rounds >= preset.max_rounds:
-            return EarlyStopped(preset, train, curve[:stopped], best, stopped, _full=full)
-        rounds = min(preset.max_rounds, rounds * 2)
-
-
 def fill_below_minimum(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace NULLs of each column by a value below the column's minimum (1 below, or 1 when the
     column is entirely NULL)."""
@@ -147,180 +32,42 @@ def assemble(df: DataFrame, features: Sequence[str], keep: Sequence[str],
     return out.select(*keep, *(["label"] if label else []), "features")
 
 
-@dataclass
-class FoldFits:
-    """Early-stopped fits of k folds over one assembled training matrix."""
-
-    fits: dict[int, EarlyStopped]
-    sizes: dict[int, int] = field(default_factory=dict)
-
-
-PARTITION_BYTES = 64 << 20
+def _distance(columns: Sequence[str], centre: Sequence[float]) -> Column:
+    return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(columns, centre)), F.lit(0.0))
 
 
-def size_bounded(rows: DataFrame, count: int, width: int,
-                 partition_bytes: int = PARTITION_BYTES) -> DataFrame:
-    """``rows`` coalesced (no shuffle) to about one partition per ``partition_bytes`` of dense
-    feature vectors of ``width`` doubles.
+def nearest_centre(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Position of the nearest centre; ties go to the first."""
+    apart = F.array(*[_distance(columns, c) for c in centres])
+    return (F.array_position(apart, F.array_min(apart)) - 1).cast("int")
 
-    A tree fit runs several jobs per round, each with one task per partition; on a small
-    training set, empty-ish partitions only add scheduling cost, while on a large one the
-    partition count stays proportional to the data.
-    """
-    wanted = max(1, math.ceil(count * (8 * width + 64) / partition_bytes))
-    return rows.coalesce(wanted)
-
-
-def fit_concurrency(spark_context, tasks: int) -> int:
-    """Fits to run at once: one per core of the cluster, at most ``tasks``."""
-    return max(1, min(tasks, spark_context.defaultParallelism))
-
-
-def fit_folds(matrix: DataFrame, preset: BoostingPreset, folds: Sequence[int],
-              fold_col: str = "fold", parallelism: int | None = None) -> FoldFits:
-    """One early-stopped fit per fold (trained on the other folds, stopped on this one), run
-    concurrently.
-
-    The fold's training rows are not cached here: the booster caches its own binned copy of
-    its input, so only the (smaller) validation part is persisted.
-    """
-    sizes = {r[fold_col]: r["n"] for r in matrix.groupBy(fold_col).agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    width = matrix.select("features").first()["features"].size
-    total = sum(sizes.values())
-
-    def one(f: int):
-        n = sizes.get(f, 0)
-        train = size_bounded(matrix.where(F.col(fold_col) != f).select("features", "label"),
-                             total - n, width)
-        valid = size_bounded(matrix.where(F.col(fold_col) == f).select("features", "label"),
-                             n, width).persist(StorageLevel.MEMORY_AND_DISK)
-        fit = fit_early_stopped(train, valid, preset)
-        valid.unpersist()
-        return f, fit, n
-
-    workers = parallelism or fit_concurrency(matrix.sparkSession.sparkContext, len(folds))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = list(pool.map(one, folds))
-    return FoldFits({f: fit for f, fit, _ in results}, {f: n for f, _, n in results})
-
-
-class TruncatedBoosting:
-    """The first ``rounds`` trees of a fitted boosted-tree model, used as a model.
-
-    Prediction is the weighted sum of the trees' own predictions, computed in batches of trees
-    with each tree's ``transform``; a batch's running sum is persisted before the next batch, so
-    the plan stays shallow however many trees there are.
-    """
-
-    def __init__(self, full_model, rounds: int, batch: int = 50):
-        self.trees = list(full_model.trees)[:rounds]
-        self.weights = [float(w) for w in full_model.treeWeights][:rounds]
-        self.num_features = full_model.numFeatures
-        self.batch = batch
 
-    def predict(self, rows: DataFrame, keep: Sequence[str],
-                prediction_col: str = "prediction") -> DataFrame:
-        current = rows.select(*keep, "features", F.lit(0.0).alias("_acc"))
-        previous = None
-        for start in range(0, len(self.trees), self.batch):
-            step = current
-            total = F.col("_acc")
-            for i in range(start, min(start + self.batch, len(self.trees))):
-                name = f"_t{i}"
-                step = self.trees[i].copy().setPredictionCol(name).transform(step)
-                total = total + F.col(name) * F.lit(self.weights[i])
-            current = step.select(*keep, "features", total.alias("_acc")).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            current.count()
-            if previous is not None:
-                previous.unpersist()
-            previous = current
-        return current.select(*keep, F.col("_acc").alias(prediction_col))
+def kmeans_centres(rows: DataFrame, columns: Sequence[str], k: int) -> list[tuple[float, ...]]:
+    """Centres that are the means of their nearest rows, for ``k`` clusters at most.
 
-    def feature_importances(self) -> list[float]:
-        """Mean of the trees' normalised importances, scaled to sum to 1."""
-        total = [0.0] * self.num_features
-        for t in self.trees:
-            for i, v in enumerate(t.featureImportances.toArray()):
-                total[i] += float(v)
-        s = sum(total)
-        return [v / s for v in total] if s > 0 else total
-
-
-def predict(model, assembled: DataFrame, keep: Sequence[str],
-            prediction_col: str = "prediction") -> DataFrame:
-    """Score with a Spark model or a ``TruncatedBoosting``."""
-    if isinstance(model, TruncatedBoosting):
-        return model.predict(assembled, keep, prediction_col)
-    return model.setPredictionCol(prediction_col).transform(assembled).select(*keep,
-                                                                             prediction_col)
-
-
-def normalised_importances(model, features: Sequence[str]) -> list[float]:
-    """Feature importances scaled to sum to 1 (all 0 when the model never splits)."""
-    if isinstance(model, TruncatedBoosting):
-        return model.feature_importances()
-    values = [float(v) for v in model.featureImportances.toArray()]
-    total = sum(values)
-    return [v / total for v in values] if total > 0 else [0.0] * len(features)
-
-
-def per_round_metrics(model, valid: DataFrame, rounds: int, huber_delta: float = 0.5,
-                      batch: int = 50) -> DataFrame:
-    """Validation rmse, mae, mse, huber and mape after each round 1..``rounds``.
-
-    Each tree's predictions come from its own ``transform`` (in batches of trees); cumulative
-    ensemble predictions per round are running sums over the tree index, and the metrics are one
-    grouped aggregation by round.
+    Equal rows count as one weighted point. The first centre is the point farthest from the mean
+    and each next one the point farthest from all before, so neither partitions nor row order
+    matter. Moves end when no centre changes; every move lowers the sum of squares, so they do end.
     """
-    trees = model.trees[:rounds]
-    weights = list(model.treeWeights)[:rounds]
-    rows = valid.select(F.monotonically_increasing_id().alias("_rid"), "features", "label")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for start in range(0, len(trees), batch):
-        chunk = rows
-        names = []
-        for i in range(start, min(start + batch, len(trees))):
-            name = f"_t{i}"
-            chunk = trees[i].copy().setPredictionCol(name).transform(chunk)
-            names.append(name)
-        contrib = F.array(*[F.struct(F.lit(i).alias("r"),
-                                     (F.col(n) * F.lit(weights[i])).alias("c"))
-                            for i, n in zip(range(start, start + len(names)), names)])
-        parts.append(chunk.select("_rid", "label", F.explode(contrib).alias("_x"))
-                     .select("_rid", "label", "_x.r", "_x.c"))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    # A row's running sum spans only its own trees, so the window groups are bounded by rounds.
-    from pyspark.sql import Window
-    running = F.sum("c").over(Window.partitionBy("_rid").orderBy("r")
-                              .rowsBetween(Window.unboundedPreceding, 0))
-    preds = long.select("label", (F.col("r") + 1).alias("round"), running.alias("prediction"))
-    e = F.col("label") - F.col("prediction")
-    ae = F.abs(e)
-    huber = F.when(ae <= huber_delta, e * e / 2).otherwise(huber_delta * (ae - huber_delta / 2))
-    return preds.groupBy("round").agg(
-        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(ae).alias("mae"), F.avg(e * e).alias("mse"),
-        F.avg(huber).alias("huber"),
-        F.avg(F.when(F.col("label") != 0, ae / F.abs(F.col("label")))).alias("mape"))
-
-
-def random_forest(num_trees: int = 100, max_depth: int = 12, seed: int = 0) -> RandomForestRegressor:
-    """Bagged regression trees considering every feature at each split."""
-    return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
-                                 featureSubsetStrategy="all", maxDepth=max_depth, seed=seed)
-
-
-def kmeans(rows: DataFrame, k: int, seed: int = 0):
-    """Lloyd's k-means run to a fixed point (tolerance 0), so every centroid is the mean of its
-    members and every row sits in its nearest cluster."""
-    return KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, tol=0.0,
-                  maxIter=300, initMode="k-means||").fit(rows)
-
-
-def vector_columns(df: DataFrame, names: Sequence[str], vector_col: str = "features") -> DataFrame:
-    arr = vector_to_array(F.col(vector_col))
-    return df.select("*", *[arr[i].alias(n) for i, n in enumerate(names)])
+    points = rows.groupBy(*columns).agg(F.count("*").alias("weight")).persist()
+    mean = points.agg(*[F.sum(F.col(c) * F.col("weight")) / F.sum("weight") for c in columns]).first()
+    if mean is None or mean[0] is None:
+        points.unpersist()
+        return []
+    centres: list[tuple[float, ...]] = []
+    while len(centres) < k:
+        apart = F.array_min(F.array(*[_distance(columns, c) for c in centres or [mean]]))
+        far = points.agg(F.max(F.struct(apart.alias("apart"), *columns)).alias("far")).first().far
+        if centres and far.apart == 0:
+            break
+        centres.append(tuple(far)[1:])
+    while True:
+        means = points.groupBy(nearest_centre(columns, centres).alias("cluster")).agg(
+            *[F.round(F.sum(F.col(c) * F.col("weight")) / F.sum("weight"), 9).alias(c) for c in columns]).collect()
+        moved = list(centres)
+        for row in means:
+            moved[row.cluster] = tuple(row)[1:]
+        if moved == centres:
+            points.unpersist()
+            return centres
+        centres = moved

@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators import models as md
+from tabforge.operators import tree_fits as tf
 from tabforge.operators.ordering import assign_holdout, assign_kfold
+from tabforge.plans.features import ranked_rows
 from tabforge.plans.recipe import FeatureTable, baseline_table, engineered_table
 from tabforge.session import checkpoint_root
 from tabforge.sources.listings import ROOMS
 
 K = 5
-RATE043_DEPTH6 = md.BoostingPreset("rate043_depth6", 0.043, 6, 1000)
-RATE08_DEPTH9 = md.BoostingPreset("rate08_depth9", 0.08, 9, 5000)
-RATE30_DEPTH6 = md.BoostingPreset("rate30_depth6", 0.3, 6, 100)
+RATE043_DEPTH6 = tf.BoostingPreset("rate043_depth6", 0.043, 6, 1000)
+RATE08_DEPTH9 = tf.BoostingPreset("rate08_depth9", 0.08, 9, 5000)
+RATE30_DEPTH6 = tf.BoostingPreset("rate30_depth6", 0.3, 6, 100)
 # Holdout scoring uses a leaf-limited, faster-learning preset with a patience of 100 rounds.
-HOLDOUT_PRESET = md.BoostingPreset("rate10_depth5", 0.1, 5, 100, patience=100,
-                                   min_instances_per_node=20)
+HOLDOUT_PRESET = tf.BoostingPreset("rate10_depth5", 0.1, 5, 1000, patience=100, min_rows=20)
 NOTEBOOK_PRESETS = (RATE043_DEPTH6, RATE08_DEPTH9, RATE30_DEPTH6)
 NOTEBOOK_FOLDS = {"baseline": 20, "engineered": 5}
 
@@ -73,40 +74,43 @@ def test_matrix(spark: SparkSession, data_dir: str, feature_set: str) -> DataFra
 
 
 def fold_fits(spark: SparkSession, data_dir: str, feature_set: str = "engineered",
-              preset: md.BoostingPreset = RATE043_DEPTH6, k: int = K) -> md.FoldFits:
-    return _memo(("fits", data_dir, feature_set, preset, k), lambda: md.fit_folds(
+              preset: tf.BoostingPreset = RATE043_DEPTH6, k: int = K) -> dict[int, tf.Fit]:
+    return _memo(("fits", data_dir, feature_set, preset, k), lambda: tf.fit_folds(
         training_matrix(spark, data_dir, feature_set, k), preset, list(range(1, k + 1))))
 
 
-def fold_models(spark: SparkSession, data_dir: str, feature_set: str = "engineered",
-                preset: md.BoostingPreset = RATE043_DEPTH6, k: int = K) -> dict:
-    fits = fold_fits(spark, data_dir, feature_set, preset, k)
-    return {f: fit.model() for f, fit in sorted(fits.fits.items())}
+def _cv_table(spark: SparkSession, matrix: DataFrame, models: dict) -> DataFrame:
+    """RMSE of every fold under its own model, and their unweighted mean as fold 0."""
+    parts = [matrix.where(F.col("fold") == f).select(
+        F.lit(f).alias("fold"), (F.col("label") - tf.prediction(m, F.col("features"))).alias("error"))
+        for f, m in models.items()]
+    errors = parts[0]
+    for part in parts[1:]:
+        errors = errors.unionByName(part)
+    per_fold = errors.groupBy("fold").agg(F.count("*").alias("n"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"))
+    return per_fold.unionByName(per_fold.agg(
+        F.lit(0).alias("fold"), F.sum("n").alias("n"), F.avg("rmse").alias("rmse")))
 
 
-def _cv_table(spark: SparkSession, fits: md.FoldFits) -> DataFrame:
-    rows = [(f, fits.sizes[f], fits.fits[f].best_rmse) for f in sorted(fits.fits)]
-    per_fold = spark.createDataFrame(rows, "fold int, n bigint, rmse double")
-    summary = per_fold.agg(F.lit(0).alias("fold"), F.sum("n").cast("bigint").alias("n"),
-                           F.avg("rmse").alias("rmse"))
-    return per_fold.unionByName(summary)
+def _boosted_cv(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
+    fits = fold_fits(spark, data_dir, feature_set)
+    return _cv_table(spark, training_matrix(spark, data_dir, feature_set, K), {f: m.trees for f, m in fits.items()})
 
 
 def cv_score_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold early-stopped validation RMSE on baseline features and their unweighted mean."""
-    return _cv_table(spark, fold_fits(spark, data_dir, "baseline"))
+    return _boosted_cv(spark, data_dir, "baseline")
 
 
 def cv_score_engineered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold early-stopped validation RMSE on engineered features and their unweighted mean."""
-    return _cv_table(spark, fold_fits(spark, data_dir, "engineered"))
+    return _boosted_cv(spark, data_dir, "engineered")
 
 
 def _fold_predictions(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
     test = test_matrix(spark, data_dir, feature_set)
-    models = fold_models(spark, data_dir, feature_set)
-    parts = [md.predict(m, test, ["id"]).withColumn("fold", F.lit(f))
-             for f, m in sorted(models.items())]
+    parts = [test.select("id", F.lit(f).alias("fold"), tf.prediction(m.trees, F.col("features")).alias("prediction"))
+             for f, m in fold_fits(spark, data_dir, feature_set).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -140,38 +144,26 @@ def run_report(spark: SparkSession, data_dir: str) -> dict[str, float]:
     out = {}
     for name in ("baseline", "engineered"):
         fits = fold_fits(spark, data_dir, name)
-        out[name] = sum(f.best_rmse for f in fits.fits.values()) / len(fits.fits)
+        out[name] = sum(f.best_rmse for f in fits.values()) / len(fits)
     return out
 
 
-def _fit_rows(rows: DataFrame) -> DataFrame:
-    """(features, label) rows coalesced to a partition count proportional to their size."""
-    rows = rows.select("features", "label")
-    first = rows.first()
-    return md.size_bounded(rows, rows.count(), first["features"].size if first else 1)
-
-
-def _holdout(spark: SparkSession, data_dir: str):
+def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tf.Fit]:
     def build():
         train = assembled(spark, data_dir, "engineered").where(F.col("split") == "train")
-        parts = assign_holdout(train, valid_fraction=0.2, seed=0).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        fit_rows = _fit_rows(parts.where(F.col("part") == "fit"))
-        valid_rows = _fit_rows(parts.where(F.col("part") == "valid"))
-        fit = md.fit_early_stopped(fit_rows, valid_rows, HOLDOUT_PRESET)
-        return parts, fit
+        parts = assign_holdout(train, valid_fraction=0.2, seed=0).withColumn(
+            "fold", F.when(F.col("part") == "valid", 1).otherwise(2)).persist(StorageLevel.MEMORY_AND_DISK)
+        return parts, tf.fit_folds(parts, HOLDOUT_PRESET, [1])[1]
     return _memo(("holdout", data_dir), build)
 
 
 def holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE and MAE of the early-stopped model fitted on the 80% part."""
     parts, fit = _holdout(spark, data_dir)
-    valid = parts.where(F.col("part") == "valid")
-    scored = md.predict(fit.model(), valid, ["label"])
-    e = F.col("label") - F.col("prediction")
-    n_fit = parts.where(F.col("part") == "fit").count()
-    return scored.agg(F.lit(n_fit).cast("bigint").alias("n_fit"),
-                      F.count(F.lit(1)).cast("bigint").alias("n_valid"),
+    e = F.col("error")
+    errors = parts.select("part", F.when(
+        F.col("part") == "valid", F.col("label") - tf.prediction(fit.trees, F.col("features"))).alias("error"))
+    return errors.agg(F.count_if(F.col("part") == "fit").alias("n_fit"), F.count_if(F.col("part") == "valid").alias("n_valid"),
                       F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"))
 
 
@@ -179,7 +171,7 @@ def holdout_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test prices from the holdout model (no refit on all rows); each id keeps its own."""
     _, fit = _holdout(spark, data_dir)
     test = test_matrix(spark, data_dir, "engineered")
-    return md.predict(fit.model(), test, ["id"], "price")
+    return test.select("id", tf.prediction(fit.trees, F.col("features")).alias("price"))
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,17 +179,17 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     features, aligned to training order)."""
     def build():
         train = assembled(spark, data_dir, "baseline").where(F.col("split") == "train")
-        return RATE043_DEPTH6.estimator(RATE043_DEPTH6.max_rounds).fit(_fit_rows(train))
-    model = _memo(("batch", data_dir), build)
-    return md.predict(model, test_matrix(spark, data_dir, "baseline"), ["id"], "price")
+        return tf.fit_folds(train.withColumn("fold", F.lit(0)), RATE043_DEPTH6, [1])[1]
+    fit = _memo(("batch", data_dir), build)
+    return test_matrix(spark, data_dir, "baseline").select(
+        "id", tf.prediction(fit.trees, F.col("features")).alias("price"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean over the five fold models of importances scaled to sum to one."""
     names = feature_table(spark, data_dir, "engineered").features
-    models = fold_models(spark, data_dir, "engineered")
-    per_model = [md.normalised_importances(m, names) for m in models.values()]
-    mean = [sum(v[i] for v in per_model) / len(per_model) for i in range(len(names))]
+    per_model = [tf.importances(m.trees) for m in fold_fits(spark, data_dir, "engineered").values()]
+    mean = (sum(per_model) / len(per_model)).tolist()
     return spark.createDataFrame(list(zip(names, mean)), "feature string, importance double")
 
 
@@ -213,7 +205,7 @@ def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best round, stopping round and best validation RMSE of each fold."""
     fits = fold_fits(spark, data_dir, "engineered")
-    rows = [(f, s.best_round, s.stopped_round, s.best_rmse) for f, s in sorted(fits.fits.items())]
+    rows = [(f, s.best_round, s.stopped_round, s.best_rmse) for f, s in fits.items()]
     return spark.createDataFrame(rows, "fold int, best_round int, stopped_round int, "
                                        "best_rmse double")
 
@@ -221,75 +213,37 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_iteration_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and metric, the best validation value over the rounds up to the stopping round
     and the first round reaching it."""
-    fits = fold_fits(spark, data_dir, "engineered")
-    matrix = training_matrix(spark, data_dir, "engineered", K)
-    parts = []
-    for f, fit in sorted(fits.fits.items()):
-        valid = matrix.where(F.col("fold") == f)
-        curves = md.per_round_metrics(fit.full_model(), valid, fit.stopped_round)
-        metrics = ["rmse", "mae", "mse", "huber", "mape"]
-        long = curves.select("round", F.explode(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics]))
-            .alias("_m")).select("round", "_m.metric", "_m.value")
-        best = long.groupBy("metric").agg(F.min_by("round", F.struct("value", "round"))
-                                          .alias("best_round"),
-                                          F.min("value").alias("best_value"))
-        parts.append(best.select(F.lit(f).alias("fold"), "metric", "best_value",
-                                 F.col("best_round").cast("int")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("fold").cast("int"), "metric", "best_value", "best_round")
+    rows = [(f, metric, float(curve.min()), int(curve.argmin()) + 1)
+            for f, fit in fold_fits(spark, data_dir, "engineered").items() for metric, curve in fit.losses.items()]
+    return spark.createDataFrame(rows, "fold int, metric string, best_value double, best_round int")
 
 
 def random_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold RMSE of a hundred-tree random forest (all features at each split)."""
     matrix = training_matrix(spark, data_dir, "engineered", K)
-
-    def one(f: int):
-        model = md.random_forest().fit(_fit_rows(matrix.where(F.col("fold") != f)))
-        scored = md.predict(model, matrix.where(F.col("fold") == f), ["label"])
-        e = F.col("label") - F.col("prediction")
-        r = scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse")).first()
-        return f, r["n"], r["rmse"]
-
-    with ThreadPoolExecutor(max_workers=md.fit_concurrency(spark.sparkContext, K)) as pool:
-        rows = list(pool.map(one, range(1, K + 1)))
-    per_fold = spark.createDataFrame(rows, "fold int, n bigint, rmse double")
-    summary = per_fold.agg(F.lit(0).alias("fold"), F.sum("n").cast("bigint").alias("n"),
-                           F.avg("rmse").alias("rmse"))
-    return per_fold.unionByName(summary)
+    return _cv_table(spark, matrix, tf.fit_forests(matrix, list(range(1, K + 1))))
 
 
 KMEANS_FEATURES = ("map_loc_sum_weighted", "map_title_sum_weighted", *ROOMS)
 
 
 def kmeans_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings with the clustering features (missing set to 0) assembled, unscaled."""
-    from tabforge.plans.features import ranked_rows
-    rows = ranked_rows(spark, data_dir).select(
+    """Listings with the clustering features (missing set to 0), unscaled."""
+    return ranked_rows(spark, data_dir).select(
         "id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in KMEANS_FEATURES])
-    return md.assemble(rows, list(KMEANS_FEATURES), keep=["id"], label=None)
-
-
-def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 5):
-    def build():
-        rows = kmeans_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        return rows, md.kmeans(rows, k=k, seed=0)
-    return _memo(("kmeans", data_dir, k), build)
 
 
-def kmeans_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_cluster(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each listing's cluster among five, on rank sums and room counts."""
-    rows, model = kmeans_fit(spark, data_dir)
-    return model.transform(rows).select("id", F.col("cluster").cast("int"))
+    rows = kmeans_rows(spark, data_dir)
+    return rows.select("id", md.nearest_centre(
+        KMEANS_FEATURES, md.kmeans_centres(rows, KMEANS_FEATURES, k)).alias("cluster"))
 
 
-def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_centroids(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The centroid table: one row per (cluster, feature)."""
-    _, model = kmeans_fit(spark, data_dir)
-    rows = [(c, name, float(v)) for c, center in enumerate(model.clusterCenters())
-            for name, v in zip(KMEANS_FEATURES, center)]
+    centres = md.kmeans_centres(kmeans_rows(spark, data_dir), KMEANS_FEATURES, k)
+    rows = [(c, name, float(v)) for c, centre in enumerate(centres) for name, v in zip(KMEANS_FEATURES, centre)]
     return spark.createDataFrame(rows, "cluster int, feature string, value double")
 
 
@@ -303,8 +257,8 @@ def notebook_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted = list(pool.map(lambda g: fold_fits(spark, data_dir, g[0], g[2], g[1]), groups))
     rows = []
     for (feature_set, k, preset), fits in zip(groups, fitted):
-        mean = sum(f.best_rmse for f in fits.fits.values()) / k
-        rows.append((preset.name, feature_set, k, sum(fits.sizes.values()), mean))
+        mean = sum(f.best_rmse for f in fits.values()) / k
+        rows.append((preset.name, feature_set, k, sum(f.valid_rows for f in fits.values()), mean))
     return spark.createDataFrame(rows, "model string, feature_set string, folds int, "
                                        "valid_rows bigint, mean_rmse double")
 

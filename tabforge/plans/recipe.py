@@ -58,9 +58,14 @@ class FeatureTable:
     columns: list[str]
 
     def named(self) -> DataFrame:
-        """``rows`` with the feature columns under their feature names."""
+        """``rows`` with the feature columns under their feature names; a name that an earlier one
+        equals but for letter case gets its position added, since files can't tell them apart."""
+        seen, names = {"id", "split", "price"}, []
+        for at, name in enumerate(self.features):
+            names.append(name if name.lower() not in seen else f"{name} #{at}")
+            seen.add(names[-1].lower())
         return self.rows.select("id", "split", *[F.col(c).alias(n) for c, n in
-                                                 zip(self.columns, self.features)], "price")
+                                                 zip(self.columns, names)], "price")
 
 
 def _levels(rows: DataFrame, columns) -> dict[str, list[str | None]]:

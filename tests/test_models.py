@@ -1,89 +1,78 @@
-"""Model operators: the patience rule, truncated ensembles, k-means laws and importances."""
+"""Tree fits and k-means: laws on small generated rows."""
 
 from __future__ import annotations
 
-import math
-import random
-
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tabforge.operators import models as md
+from tabforge.operators import tree_fits as tf
+
+
+def _points(n=400, seed=3):
+    rng = np.random.default_rng(seed)
+    x = np.stack([rng.random(n), rng.integers(0, 9, n), rng.random(n) > 0.9], axis=1)
+    return x, 10 * x[:, 0] + 5 * (x[:, 1] > 4) + rng.random(n)
+
+
+def _matrix(spark, n=400):
+    x, y = _points(n)
+    rows = [(i, Vectors.dense(v), float(t), i % 4 + 1) for i, (v, t) in enumerate(zip(x, y))]
+    return spark.createDataFrame(rows, ["id", "features", "label", "fold"])
 
 
 def test_patience_rule_examples():
-    assert md.patience_stop([9, 7, 8, 8, 5], 2) == (2, 4, True)
-    assert md.patience_stop([5, 4, 3], 2) == (3, 3, False)
-    assert md.patience_stop([3, 3, 3, 3], 3) == (1, 4, True)
-
-
-def _rows(spark, n=300, seed=3):
-    rnd = random.Random(seed)
-    data = []
-    for i in range(n):
-        x, y = rnd.random(), rnd.random()
-        data.append((i, Vectors.dense([x, y, rnd.random()]), 10 * x + 5 * (y > 0.5) + rnd.random()))
-    return spark.createDataFrame(data, ["id", "features", "label"])
-
-
-def test_truncated_ensemble_equals_shorter_fit(spark):
-    rows = _rows(spark)
-    preset = md.BoostingPreset("t", 0.2, 3, 30)
-    full = preset.estimator(30).fit(rows)
-    short = preset.estimator(12).fit(rows)
-    trunc = md.TruncatedBoosting(full, 12, batch=5)
-    got = {r["id"]: r["prediction"] for r in trunc.predict(rows, ["id"]).collect()}
-    want = {r["id"]: r["prediction"] for r in short.transform(rows).collect()}
-    assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
-    imp = trunc.feature_importances()
-    assert math.isclose(sum(imp), 1.0, abs_tol=1e-9) and imp[0] > imp[2]
-
-
-def test_early_stopping_matches_curve(spark):
-    rows = _rows(spark)
-    train, valid = rows.where("id % 4 != 0"), rows.where("id % 4 = 0")
-    preset = md.BoostingPreset("t", 0.3, 3, 60, patience=5)
-    fit = md.fit_early_stopped(train, valid, preset, stage=15)
-    assert fit.best_round <= fit.stopped_round <= max(fit.best_round + 5, 60)
-    assert fit.best_rmse == min(fit.curve)
-    metrics = md.per_round_metrics(fit.full_model(), valid, fit.stopped_round, batch=7)
-    curve = {r["round"]: r["rmse"] for r in metrics.collect()}
-    assert len(curve) == fit.stopped_round
-    assert all(math.isclose(curve[r + 1], fit.curve[r], rel_tol=1e-7) for r in range(len(curve)))
-
-
-def test_kmeans_fixed_point(spark):
-    rows = _rows(spark, n=200).select("id", "features")
-    model = md.kmeans(rows, k=4, seed=1)
-    out = model.transform(rows).collect()
-    centers = model.clusterCenters()
-    by_cluster = {}
-    for r in out:
-        by_cluster.setdefault(r["cluster"], []).append(r["features"].toArray())
-        d_own = float(((r["features"].toArray() - centers[r["cluster"]]) ** 2).sum())
-        assert all(d_own <= float(((r["features"].toArray() - c) ** 2).sum()) + 1e-9
-                   for c in centers)
-    assert len(by_cluster) == 4
-    for c, members in by_cluster.items():
-        mean = sum(members) / len(members)
-        assert max(abs(mean - centers[c])) < 1e-9
-
-
-def test_size_bounded_partitions(spark):
-    rows = _rows(spark, n=100).repartition(6)
-    assert md.size_bounded(rows, 100, 3).rdd.getNumPartitions() == 1
-    # 1000 rows of 3 doubles at 1 KiB per partition: about 88 bytes per row, so 86 wanted;
-    # coalesce never adds partitions, so the 6 stay.
-    assert md.size_bounded(rows, 1000, 3, partition_bytes=1024).rdd.getNumPartitions() == 6
-    assert md.size_bounded(rows, 100, 3, partition_bytes=3000).rdd.getNumPartitions() == 3
-
-
-def test_fit_folds_sizes_and_stops(spark):
-    from pyspark.sql import functions as F
-    rows = _rows(spark, n=200).withColumn("fold", (F.col("id") % 4 + 1).cast("int"))
-    preset = md.BoostingPreset("t", 0.3, 3, 40, patience=5)
-    fits = md.fit_folds(rows, preset, [1, 2, 3, 4], parallelism=2)
-    assert fits.sizes == {1: 50, 2: 50, 3: 50, 4: 50}
-    for fit in fits.fits.values():
-        assert fit.best_round <= fit.stopped_round <= 40
-        assert fit.best_rmse == min(fit.curve) and math.isfinite(fit.best_rmse)
+    assert tf.patience_stop([9, 7, 8, 8, 5], 2) == (2, 4, True)
+    assert tf.patience_stop([5, 4, 3], 2) == (3, 3, False)
+    assert tf.patience_stop([3, 3, 3, 3], 3) == (1, 4, True)
+
+
+def test_first_split_is_the_best_one():
+    x, y = _points(60)
+    grower = tf.Grower(tf.to_bins(x, cuts := tf.find_cuts(x)))
+    columns, bins, values, _, leaf = grower.grow(y, np.ones(60), 1, 1)
+    errors = {(c, b): sum(((part - part.mean()) ** 2).sum() for part in (y[left], y[~left]))
+              for c in range(3) for b in range(len(cuts[c])) for left in [grower.binned[:, c] <= b]}
+    assert errors[columns[0], bins[0]] == pytest.approx(min(errors.values()))
+    assert values == pytest.approx([y[leaf == 0].mean(), y[leaf == 1].mean()])
+
+
+def test_boosting_stops_by_patience_and_keeps_the_best_round():
+    x, y = _points()
+    fit = tf.fit_boosted(x[100:], y[100:], x[:100], y[:100], tf.BoostingPreset("t", 0.3, 3, 200, patience=5))
+    assert tf.patience_stop(fit.losses["rmse"].tolist(), 5)[:2] == (fit.best_round, fit.stopped_round)
+    error = y[:100] - fit.trees.predict(x[:100])
+    assert (error ** 2).mean() ** 0.5 == pytest.approx(fit.best_rmse)
+    assert fit.best_rmse < 0.5 * y.std()
+    assert tf.importances(fit.trees).sum() == pytest.approx(1) and tf.importances(fit.trees)[2] < 0.1
+
+
+def test_fold_fits_do_not_depend_on_partitions(spark):
+    matrix, preset = _matrix(spark), tf.BoostingPreset("t", 0.3, 3, 40, patience=5)
+    one, other = (tf.fit_folds(m, preset, [1, 2, 3, 4]) for m in (matrix.coalesce(1), matrix.repartition(7)))
+    for fold, fit in one.items():
+        assert fit.valid_rows == 100 and fit.losses["rmse"].tolist() == other[fold].losses["rmse"].tolist()
+    scored = matrix.where("fold = 2").select("label", tf.prediction(one[2].trees, F.col("features")).alias("p")).toPandas()
+    assert ((scored.label - scored.p) ** 2).mean() ** 0.5 == pytest.approx(one[2].best_rmse)
+
+
+def test_forest_beats_the_mean(spark):
+    matrix = _matrix(spark)
+    forest = tf.fit_forests(matrix, [1], trees=20, depth=6)[1]
+    assert sum(len(t.values) for t in forest) == 20
+    scored = matrix.where("fold = 1").select("label", tf.prediction(forest, F.col("features")).alias("p")).toPandas()
+    assert ((scored.label - scored.p) ** 2).mean() < 0.2 * scored.label.var()
+
+
+def test_kmeans_reaches_the_same_fixed_point_for_any_partitions(spark):
+    x, _ = _points(300)
+    rows = spark.createDataFrame([tuple(map(float, v)) for v in x], ["a", "b", "c"])
+    centres = md.kmeans_centres(rows.repartition(3), ["a", "b", "c"], 4)
+    assert centres == md.kmeans_centres(rows.repartition(16), ["a", "b", "c"], 4)
+    own = ((x[:, None] - np.array(centres)) ** 2).sum(axis=2).argmin(axis=1)
+    for i, centre in enumerate(centres):
+        assert x[own == i].mean(axis=0) == pytest.approx(centre, abs=1e-8)
+    assert len(md.kmeans_centres(rows.limit(1), ["a", "b", "c"], 4)) == 1
+    assert md.kmeans_centres(rows.limit(0), ["a", "b", "c"], 4) == []
