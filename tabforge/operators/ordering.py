@@ -97,10 +97,8 @@ def fold_of_position(position: Column, n: Column, k: int) -> Column:
     q = F.floor(n / F.lit(k))
     r = n - q * F.lit(k)
     big = r * (q + 1)
-    fold = F.when(position < big, F.floor(position / (q + 1))).otherwise(
-        r + F.floor((position - big) / q))
-    checked = F.when(n < F.lit(k), F.raise_error(F.lit(f"fewer rows than the {k} folds")))
-    return F.coalesce(checked.cast("long"), fold).cast("int") + F.lit(1)
+    return F.when(position < big, F.floor(position / (q + 1))).otherwise(
+        r + F.floor((position - big) / F.greatest(q, F.lit(1)))).cast("int") + F.lit(1)
 
 
 def assign_kfold(df: DataFrame, k: int = 5, order_by: str = "id", fold_col: str = "fold",

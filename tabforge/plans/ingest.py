@@ -85,7 +85,9 @@ def merge_csv_into_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -132,12 +134,13 @@ def merge_csv_job(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """
     ingest_csv_files(spark, read_raw(spark, data_dir, "listing_csv_lines"), f"{target}/ingest")
     records = committed(spark, f"{target}/ingest", "records")
-    base = _read_or_none(spark, f"{target}/train/current")
-    if base is None:
-        base = training_rows(spark, data_dir)
-    merged = merge_records(base, records)
+    versions = _read_or_none(spark, f"{target}/train/versions")
+    last = versions.orderBy(F.desc("number")).first() if versions else None
+    base = (spark.read.parquet(f"{target}/train/v={last.version}") if last
+            else training_rows(spark, data_dir))
     version = uuid.uuid4().hex
-    write_table(merged, f"{target}/train/v={version}")
-    result = spark.read.parquet(f"{target}/train/v={version}")
-    write_table(result, f"{target}/train/current")
-    return spark.read.parquet(f"{target}/train/current")
+    write_table(merge_records(base, records), f"{target}/train/v={version}")
+    # Readers follow the newest entry, so a run that stops before this line changes nothing.
+    write_table(spark.createDataFrame([(last.number + 1 if last else 1, version)], "number int, version string"),
+                f"{target}/train/versions", mode="append")
+    return spark.read.parquet(f"{target}/train/v={version}")

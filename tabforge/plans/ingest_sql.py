@@ -4,6 +4,9 @@ from tabforge.plans.listing_sql import LISTING_CTES, MISSING_LIST
 from tabforge.sources.csv_lines import (DECIMAL_PATTERN, FIELD_PATTERN, ID_PATTERN, LINE_PATTERN,
                                         TEST_HEADER, TRAIN_HEADER)
 
+# DuckDB's matcher has no possessive repeats and needs none.
+_FIELDS, _LINE = FIELD_PATTERN.replace("*+", "*"), LINE_PATTERN.replace("*+", "*")
+
 
 def _num_ok(x: str) -> str:
     return (f"({x} IS NULL OR trim({x}) IN {MISSING_LIST} "
@@ -24,7 +27,7 @@ cleaned AS (
          CASE WHEN ends_with(file_name, '-train.csv') THEN 'train' ELSE 'test' END AS split
   FROM listing_csv_lines
 ), fielded AS (
-  SELECT *, list_transform(regexp_extract_all(text, '{FIELD_PATTERN}', 1),
+  SELECT *, list_transform(regexp_extract_all(',' || text, '{_FIELDS}', 1),
               lambda x: CASE WHEN starts_with(x, '"')
                         THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f,
          CASE WHEN split = 'train' THEN '{TRAIN_HEADER}' ELSE '{TEST_HEADER}' END AS header,
@@ -33,7 +36,7 @@ cleaned AS (
 ), classified AS (
   SELECT *,
     CASE WHEN trim(text) = '' OR text = header THEN NULL
-         WHEN NOT regexp_matches(text, '{LINE_PATTERN}') THEN 'unclosed_quote'
+         WHEN NOT regexp_matches(text, '{_LINE}') THEN 'unclosed_quote'
          WHEN len(f) <> width THEN 'field_count'
          WHEN NOT (regexp_matches(f[1], '{ID_PATTERN}') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)
            THEN 'bad_id'

@@ -13,7 +13,7 @@ cross-line rule (a record repeating the line before it) is a self-join on ``line
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.missing import MISSING_TOKENS
@@ -24,9 +24,12 @@ TEST_HEADER = "ID,loc,title,bedroom,bathroom,parking_space"
 TRAIN_SUFFIX = "-train.csv"
 
 # One CSV field: a quoted field (doubled quotes inside) or unquoted text not starting with a quote.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",][^,]*|)'
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the matcher from stacking up a frame for every character.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",][^,]*+|)'
+LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
+# Fields of a line that a comma was put before, so that an empty first field counts.
+FIELD_PATTERN = rf",({_QUOTED}|[^,]*+)"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 ID_PATTERN = r"^[0-9]+$"
 
@@ -34,6 +37,23 @@ NUMBER_FIELDS = {"bedroom": 3, "bathroom": 4, "parking_space": 5, "price": 6}
 STRING_FIELDS = {"loc": 1, "title": 2}
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's CSV files as ``line_id``, ``file_name``, ``line_no`` and ``line``.
+
+    Files are read in parallel, large ones in parts. Line numbers count from 1 within a file.
+    """
+    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    in_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("at"))
+    sizes = lines.groupBy("file_name", "part").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("file_name").orderBy("part")
+    before = sizes.select("file_name", "part", (F.sum("n").over(order) - F.col("n")).alias("before"))
+    return lines.withColumn("in_part", in_part).join(before, ["file_name", "part"]).select(
+        F.xxhash64("file_name", F.col("before") + F.col("in_part")).alias("line_id"), "file_name",
+        (F.col("before") + F.col("in_part")).cast("int").alias("line_no"), "line")
+
+
 def clean_text(line: Column) -> Column:
     """The line without a trailing carriage return and a leading byte order mark."""
     return F.regexp_replace(F.regexp_replace(line, r"\r$", ""), r"^\uFEFF", "")
@@ -69,7 +89,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                         F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("split"),
                         F.when(is_train, F.lit(7)).otherwise(F.lit(6)).alias("_width"),
                         header.alias("_header"))
-    fields = F.transform(F.regexp_extract_all(F.col("text"), F.lit(FIELD_PATTERN), 1), _unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_PATTERN), 1), _unquote)
     step = step.withColumn("_f", fields)
     f = F.col("_f")
     skipped = (F.trim(F.col("text")) == "") | (F.col("text") == F.col("_header"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabforge.plans import ingest as g
 from tabforge.plans import ingest_sql as s
 from tabforge.session import checkpoint_root
-from tabforge.sources.csv_lines import classify_lines
+from tabforge.sources.csv_lines import classify_lines, read_csv_lines
 from tabforge.sources.listings import CSV_LINES_SCHEMA, read_raw
 from tests.support import assert_matches_sql
 
@@ -100,3 +100,15 @@ def test_load_listings_rejects_overlapping_ids(spark, small_dir, tmp_path):
         str(bad / "submission_template.parquet"))
     with pytest.raises(ValueError):
         g.load_listings(spark, str(bad))
+
+
+def test_empty_ids_and_very_long_fields(spark, tmp_path):
+    """Made-up delivery: an empty id, an empty id with a field too many, a very long quoted title."""
+    title = "a, \"\"b\"\" " * 20_000
+    (tmp_path / "drop-1-train.csv").write_text("\n".join([
+        "ID,loc,title,bedroom,bathroom,parking_space,price", ",Lekki,Flat,1,1,1,5", ",Lekki,Flat,1,1,1,5,6",
+        f'7,Lekki,"{title}",1,1,1,5']))
+    found = {r.line_no: r for r in classify_lines(read_csv_lines(spark, str(tmp_path))).collect()}
+    assert [found[i].status for i in (1, 2, 3, 4)] == ["skipped", "rejected", "rejected", "valid"]
+    assert (found[2].reason, found[3].reason) == ("bad_id", "field_count")
+    assert found[4].title == title.replace('""', '"')
