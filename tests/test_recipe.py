@@ -58,3 +58,10 @@ def test_engineered_table_location_indicators(spark, request, which):
         else:
             assert hot == [f"loc_{loc}"]
             assert r[table.columns[table.features.index(hot[0])]] == r[weight]
+
+
+def test_names_that_differ_in_case_can_be_written(spark, tmp_path):
+    from tabforge.plans.recipe import FeatureTable
+    rows = spark.createDataFrame([(1, "train", 1.0, 0.0, 9.0)], ["id", "split", "f0", "f1", "price"])
+    FeatureTable(rows, ["loc_Lekki", "loc_lekki"], ["f0", "f1"]).named().write.parquet(f"{tmp_path}/t")
+    assert spark.read.parquet(f"{tmp_path}/t").columns == ["id", "split", "loc_Lekki", "loc_lekki #1", "price"]
