@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +33,14 @@ FEATURE_BITS = 18
 WORD = regex.compile(r"[^\x20\x09-\x0D]+")
 EDGES = ".,;:!?\"'()[]«»¡¿…*%#$&"
 REMEMBERED_WORDS = 500_000
+#: Lines are tagged in stretches of this many words at most.
+STRETCH_WORDS = 200
 
 
-#: A text's words, at the blanks that WORD excludes.
-_words = WORD.findall
+def _stretches(text: bytes) -> list[list[bytes]]:
+    """The words of each line; bytes split at the very blanks that WORD excludes."""
+    return [words[at:at + STRETCH_WORDS] for words in map(bytes.split, text.split(b"\n"))
+            for at in range(0, len(words), STRETCH_WORDS)]
 
 
 class SpanModel(NamedTuple):
@@ -46,16 +52,17 @@ class SpanModel(NamedTuple):
     base: float
 
 
-def word_features(word: str) -> list[int]:
+def word_features(word: bytes) -> list[int]:
     """Hashes of the lower-case word without its edge signs, and of its beginnings."""
-    bare = word.lower().strip(EDGES) or word
+    bare = word.decode().lower().strip(EDGES) or word.decode()
     return [xxh3_64_intdigest(f"={bare}".encode())] + [
         xxh3_64_intdigest(bare[:n].encode()) for n in BEGINNINGS if len(bare) >= n]
 
 
-def telling_features(toxic: list[str], clean: list[str]) -> set[int]:
+def telling_features(toxic: list[bytes], clean: list[bytes]) -> set[int]:
     """Features of words that mark toxic documents beyond what chance gives."""
-    seen = lambda text: {f for w in set(_words(text)) for f in word_features(w)}
+    features = cache(word_features)
+    seen = lambda text: set().union(*map(features, set(text.split())))
     inside = Counter(f for text in toxic for f in seen(text))
     share = len(toxic) / (len(toxic) + len(clean))
     enough = (np.log(max(2, len(inside))) + 2) / -np.log(share)
@@ -99,13 +106,14 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tup
     return both[:, 1] / both.sum(axis=1), expected
 
 
-def fit_field(lines: list[list[str]], telling: set[int], steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
+def fit_field(lines: list[list[bytes]], telling: set[int], steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Weights and transitions that make the labelled tokens of the lines likely."""
-    hashed = [word_features(w) for line in lines for w in line]
-    tags = np.array([float(not telling.isdisjoint(f)) for f in hashed])
-    counts = np.array([len(f) for f in hashed])
+    numbers = {w: i for i, w in enumerate(dict.fromkeys(w for line in lines for w in line))}
+    word = np.array([numbers[w] for line in lines for w in line])
+    hashed = [word_features(w) for w in numbers]
+    tags = np.array([float(not telling.isdisjoint(f)) for f in hashed])[word]
     features = np.array([f >> (64 - FEATURE_BITS) for fs in hashed for f in fs], dtype=np.int64)
-    token = np.repeat(np.arange(len(tags)), counts)
+    owner = np.repeat(np.arange(len(hashed)), [len(f) for f in hashed])
     lengths = np.array([len(line) for line in lines])
     first = np.zeros(len(tags), dtype=bool)
     first[np.cumsum(lengths) - lengths] = True
@@ -115,8 +123,9 @@ def fit_field(lines: list[list[str]], telling: set[int], steps: int = 60) -> tup
     w, moves = np.zeros(1 << FEATURE_BITS), np.zeros((2, 2))
     bias, w_sum, moves_sum = -2.0, np.full(len(w), 1e-6), np.full((2, 2), 1e-6)
     for _ in range(steps):
-        p, expected = marginals(np.bincount(token, w[features], len(tags)) + bias, lengths, moves)
-        slope = np.bincount(features, (tags - p)[token], len(w)) - 0.02 * w
+        p, expected = marginals(np.bincount(owner, w[features], len(hashed))[word] + bias, lengths, moves)
+        missed = np.bincount(word, tags - p, len(hashed))
+        slope = np.bincount(features, missed[owner], len(w)) - 0.02 * w
         turn = seen - expected - 0.1 * moves
         w_sum += slope ** 2
         moves_sum += turn ** 2
@@ -131,19 +140,20 @@ class Tagger:
     def __init__(self, weights: np.ndarray, moves: np.ndarray):
         self.weights, self.moves, self.known = weights.tolist(), moves, {}
 
-    def _score(self, word: str) -> float:
+    def _score(self, word: bytes) -> float:
         return sum([self.weights[f >> (64 - FEATURE_BITS)] for f in word_features(word)], self.weights[-1])
 
-    def tag(self, texts: list[str]) -> list[np.ndarray]:
-        lines = [_words(line) for text in texts for line in text.split("\n")]
+    def tag(self, texts: list[bytes]) -> list[np.ndarray]:
+        parts = [_stretches(text) for text in texts]
+        lines = [line for part in parts for line in part]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         for word in set().union(*lines) - self.known.keys():
             self.known[word] = self._score(word)
         lengths = np.array([len(line) for line in lines], dtype=np.int64)
-        scores = np.fromiter((self.known[w] for line in lines for w in line), float, lengths.sum())
+        scores = np.fromiter(map(self.known.__getitem__, chain.from_iterable(lines)), float, lengths.sum())
         p, _ = marginals(scores, lengths, self.moves)
-        ends = np.cumsum(np.append(0, lengths))[np.cumsum([0] + [t.count("\n") + 1 for t in texts])]
+        ends = np.cumsum([0] + [sum(map(len, part)) for part in parts])
         return [p[a:b] for a, b in zip(ends, ends[1:])]
 
 
@@ -157,17 +167,18 @@ def fit_spans(docs: DataFrame, labels: DataFrame, labelled: int = 8_000) -> Span
     """The model learned from labelled documents, or nothing where they show nothing to learn."""
     rows = (labelled_sample(docs.select("doc_id", "text"), labels, "toxic", labelled)
             .where("text <> ''").toPandas().sort_values("doc_id", kind="stable"))
-    toxic, clean = rows.text[rows.label == 1].tolist(), rows.text[rows.label == 0].tolist()
+    texts = rows.text.str.encode("utf-8")
+    toxic, clean = texts[rows.label == 1].tolist(), texts[rows.label == 0].tolist()
     telling = telling_features(toxic, clean) if toxic and clean else set()
     if not telling:
         return None
-    marked = [_words(line) for text in toxic for line in text.split("\n")]
-    marked = [x for x in marked if any(not telling.isdisjoint(word_features(w)) for w in set(x))]
-    plain = [_words(line) for text in clean for line in text.split("\n")[:2]]
-    some = lambda lines, n: [x[:200] for x in lines[::max(1, len(lines) // n)] if x]
+    tells = cache(lambda word: not telling.isdisjoint(word_features(word)))
+    marked = [line for text in toxic for line in _stretches(text) if any(map(tells, line))]
+    plain = [line for text in clean for line in _stretches(text)[:2]]
+    some = lambda lines, n: lines[::max(1, len(lines) // n)]
     weights, moves = fit_field(some(marked, 2000) + some(plain, 2000), telling)
     tagger = Tagger(weights, moves)
-    odds = np.array([_evidence(p) for part in np.array_split(rows.text.to_numpy(), len(rows) // 500 + 1)
+    odds = np.array([_evidence(p) for part in np.array_split(texts.to_numpy(), len(rows) // 500 + 1)
                      if len(part) for p in tagger.tag(part.tolist())])
     y, slope, base = rows.label.to_numpy(float), 1.0, 0.0
     for _ in range(30):
@@ -194,11 +205,11 @@ def toxicity(model: SpanModel | None, text: Column) -> Column:
         for batch in batches:
             out = []
             for start in range(0, len(batch), 500):
-                texts = [t or "" for t in batch.slice(start, 500).to_pylist()]
+                texts = [t or b"" for t in batch.slice(start, 500).cast(pa.binary()).to_pylist()]
                 for text, p in zip(texts, tagger.tag(texts), strict=True):
                     odds = np.clip(model.slope * _evidence(p) + model.base, -30, 30)
                     bad = set(np.flatnonzero(p > 0.5).tolist())
-                    spans = [{"start": m.start(), "end": m.end()} for i, m in enumerate(WORD.finditer(text))
+                    spans = [{"start": m.start(), "end": m.end()} for i, m in enumerate(WORD.finditer(text.decode()))
                              if i in bad] if bad else []
                     out.append({"score": float(1 / (1 + np.exp(-odds))) if len(p) else 0.0, "spans": spans})
             yield pa.array(out, pa.struct([("score", pa.float64()), ("spans", pa.list_(
