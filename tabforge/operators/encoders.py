@@ -11,18 +11,28 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.functions.rowwise import ln_positive, row_sum, value_text
-from tabforge.operators.ordering import broadcast_if_small
+from tabforge.operators.ordering import broadcast_if_small, positions
+from tabforge.session import stored
 
 
 def _is_numeric(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, T.NumericType)
 
 
+def numbered(levels: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """``levels`` with the 0-based ``position`` of each row in its group.
+
+    Free-text categories grow with the listings, so they are numbered range by range, not in one
+    task. They are written once first, so the listings behind them are read only once.
+    """
+    return positions(stored(levels, "levels"), order_by, partition_by)
+
+
 def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per (row, column): ``column``, ``num`` (numeric value or NULL), ``value`` (text or
     NULL when missing). ``keep`` columns are carried along."""
@@ -52,12 +62,10 @@ def vocabulary(df: DataFrame, columns: Sequence[str], include_missing: bool = Tr
               .groupBy("column", "num", "value").agg(F.count(F.lit(1)).alias("rows")))
     if not include_missing:
         levels = levels.where(F.col("value").isNotNull())
-    # The vocabulary is small (one row per category), so a per-column window is cheap.
-    order = Window.partitionBy("column").orderBy(F.col("value").isNull(), F.col("num"),
-                                                 F.col("value"))
-    return levels.select(
+    levels = levels.withColumn("missing", F.col("value").isNull())
+    return numbered(levels, ["missing", "num", "value"], ["column"]).select(
         "column", F.coalesce(F.col("value"), F.lit("nan")).alias("value"),
-        (F.row_number().over(order) - 1).cast("int").alias("position"),
+        F.col("position").cast("int"),
         feature_name("column", "value").alias("feature"),
         F.col("rows").cast("bigint"))
 
@@ -65,8 +73,7 @@ def vocabulary(df: DataFrame, columns: Sequence[str], include_missing: bool = Tr
 def ordinal_codes(fit_rows: DataFrame, column: str) -> DataFrame:
     """(value, code): 0-based position of each distinct non-missing value in sorted order."""
     levels = fit_rows.where(F.col(column).isNotNull()).select(column).distinct()
-    order = Window.orderBy(column)
-    return levels.select(column, (F.row_number().over(order) - 1).cast("int").alias("_code"))
+    return numbered(levels, [column]).select(column, F.col("position").cast("int").alias("_code"))
 
 
 def apply_ordinal(rows: DataFrame, codes: DataFrame, column: str, out: str) -> DataFrame:
@@ -89,7 +96,7 @@ def rank_groups(df: DataFrame, group_cols: Sequence[str], measures: Sequence[str
     """Rank each group value by descending total of each measure, from 0, ties by value.
 
     Columns: column, value, measure, total, rank. One aggregation per group column computes all
-    measure totals; the ranking window runs over the small per-category table only.
+    measure totals; only the per-category table is ranked.
     """
     parts = []
     for g in group_cols:
@@ -102,9 +109,9 @@ def rank_groups(df: DataFrame, group_cols: Sequence[str], measures: Sequence[str
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    order = Window.partitionBy("column", "measure").orderBy(F.desc("total"), F.asc("value"))
-    return table.select("column", "value", "measure", "total",
-                        (F.row_number().over(order) - 1).cast("int").alias("rank"))
+    table = table.withColumn("descending", 0 - F.col("total"))
+    return numbered(table, ["descending", "value"], ["column", "measure"]).select(
+        "column", "value", "measure", "total", F.col("position").cast("int").alias("rank"))
 
 
 def rank_columns(ranks: DataFrame, group_col: str, measures: Sequence[str]) -> DataFrame:

@@ -4,8 +4,9 @@ The feed arrives in ingest order and may re-deliver a revision as an exact copy
 ingest time). Every job:
 
 * reads the feed with ``readStream`` and a declared schema;
-* removes copies with ``dropDuplicates(rev_id, ingest_time)`` under a watermark on ingest time,
-  so the deduplication state only spans the watermark delay;
+* removes copies with ``dropDuplicates(rev_id, ingest_time)``. There is no watermark, since it would
+  drop revisions from files that are picked up late; the state holds one key per revision, which
+  the RocksDB state store keeps on disk;
 * keeps its progress in a checkpoint under the given target folder, so a restart after a stop
   resumes where the last committed micro-batch ended, and nothing committed is emitted twice.
 
@@ -27,7 +28,6 @@ from tabforge.operators.group_mean import GroupMeans
 from tabforge.sources.listings import REVISION_SCHEMA
 
 ATTRS = ("loc", "title", "bedroom", "bathroom", "parking_space")
-DEDUP_DELAY = "1 hour"
 DAY_SECONDS = 86400
 
 
@@ -41,9 +41,9 @@ def revision_stream(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def without_copies(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered copies of a revision; state is bounded by the ingest-time watermark."""
-    return stream.withWatermark("ingest_time", delay).dropDuplicates(["rev_id", "ingest_time"])
+def without_copies(stream: DataFrame) -> DataFrame:
+    """Drop re-delivered copies of a revision, however late they or the revision arrive."""
+    return stream.dropDuplicates(["rev_id", "ingest_time"])
 
 
 def _normalised(prefix: str = "") -> list[Column]:
