@@ -41,7 +41,7 @@ def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return ids, np.concatenate([low, high])
 
 
-def linked_vectors(vectors: DataFrame, cosine: float, pivots: int = 16) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float, pivots: int = 4) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     ``vectors`` has ``vec_id`` and ``vector`` (doubles). ``n_links`` counts the other rows that a row
