@@ -3,8 +3,9 @@
 Each distinct set of shingles gives a MinHash sample of 128 values. Bands of four values find
 candidates; the sample also folds into an odd sketch, a bitmap that holds for each bit whether an
 odd number of values fell on it. The bits in which two sketches differ estimate high similarities
-closely, so one XOR and a bit count rule out candidates that are clearly below the threshold. What
-is left is confirmed on the full sets.
+closely, so one XOR and a bit count rule out candidates that are clearly below the threshold. A second
+odd sketch holds the whole set: two sets differ in at least as many shingles as their sketches differ
+in bits, which rules out candidates for certain. What is left is confirmed on the full sets.
 
 Groups of copies never become all their pairs: equal sets count as one, and a bucket first links its
 members with a leader from the middle of their group, then with one from what is still apart. Only
@@ -31,7 +32,7 @@ from tabforge.llm.components import connected_components
 from tabforge.session import stored
 
 SHINGLE_WORDS = 5
-SAMPLES, BAND_VALUES, SKETCH_BITS = 128, 4, 512
+SAMPLES, BAND_VALUES, SKETCH_BITS, WHOLE_BITS = 128, 4, 512, 1024
 #: Links need 100 * intersection >= this * union.
 SIMILAR_PERCENT = 75
 #: At the threshold sketches differ in 57 bits with a standard deviation of 9.
@@ -72,9 +73,15 @@ def samples(hashes: np.ndarray, block: int = 1 << 14) -> np.ndarray:
                               for i in range(0, len(short), block)])
 
 
+def odd_sketch(values: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap, as 64-bit integers, that tells for each bit whether an odd number of values fell on it."""
+    odd = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, bands, sketches = [], [], [], []
+        sizes, sets, bands, sketches, wholes = [], [], [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py())
             sizes.append(len(found))
@@ -82,15 +89,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(found):
                 bands.append([])
                 sketches.append([])
+                wholes.append([])
                 continue
             placed = _mixed(samples(found) + _PLACES)
             bands.append(_mixed(np.add.reduce(placed.reshape(-1, BAND_VALUES), axis=1)).view(np.int64))
-            odd = np.bincount((placed % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-            sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            sketches.append(odd_sketch(placed, SKETCH_BITS))
+            wholes.append(odd_sketch(found, WHOLE_BITS))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "same", "bands", "sketch"])
+             *[pa.array(x, pa.list_(pa.int64())) for x in (bands, sketches, wholes)]],
+            ["doc_id", "n_shingles", "same", "bands", "sample", "whole"])
 
 
 @F.arrow_udf(T.BooleanType())
@@ -106,13 +114,18 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that are links, told first by their sketches, then by their texts."""
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda total, bits: total + bits)
-    near = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-            .where(apart <= MOST_BITS_APART).select("a", "b").distinct())
-    return (near.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+def _near(left: Column, right: Column) -> Column:
+    """Whether two sketches leave it open that their sets reach the threshold."""
+    def apart(name: str, bits: int) -> Column:
+        return sum((F.bit_count(left[name][i].bitwiseXOR(right[name][i])) for i in range(bits // 64)), F.lit(0))
+    return (((100 + SIMILAR_PERCENT) * apart("whole", WHOLE_BITS)
+             <= (100 - SIMILAR_PERCENT) * (left["n_shingles"] + right["n_shingles"]))
+            & (apart("sample", SKETCH_BITS) <= MOST_BITS_APART))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are similar."""
+    return (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .where(similar("text_a", "text_b")).select("a", "b"))
 
 
@@ -132,11 +145,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     signed = stored(texts.mapInArrow(
         _signatures, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, same binary, "
-                     "bands array<long>, sketch array<long>"), "near-duplicates")
+                     "bands array<long>, sample array<long>, whole array<long>"), "near-duplicates")
     first = signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"))
     distinct = stored(signed.join(first, (signed.same == first.same) & (signed.doc_id == first.first_id),
                                   "left_semi").dropDuplicates(["doc_id", "same"]), "near-duplicates")
-    sketches = distinct.select("doc_id", "sketch")
+    sketches = distinct.select("doc_id", F.struct("n_shingles", "sample", "whole").alias("sketch"), "bands")
 
     members = distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -157,18 +170,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             F.max(F.struct("weight", "id", "component")).alias("leader")).select("bucket", "leader.id", "leader.component")
         met = (placed.join(leaders.toDF("bucket", "leader", "its"), "bucket").where("component <> its")
                .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct())
-        new = stored(_confirmed(met, sketches, texts), "near-duplicates")
+        near = (met.join(sketches.toDF("a", "sketch_a", "bands_a"), "a").join(sketches.toDF("b", "sketch_b", "bands_b"), "b")
+                .where(_near(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b").distinct())
+        new = stored(_confirmed(near, texts), "near-duplicates")
         links = new if links is None else links.union(new)
         placed = _split_buckets(members, connected_components(links))
 
-    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i]))
-                 for i in range(SKETCH_BITS // 64)), F.lit(0))
-    rest = placed.join(sketches.withColumnRenamed("doc_id", "id"), "id").select("bucket", "id", "component", "sketch")
-    other = rest.toDF("bucket", "b", "other", "other_sketch")
+    rest = placed.join(sketches.withColumnRenamed("doc_id", "id"), "id").select(
+        "bucket", "id", "component", "sketch", "bands")
+    other = rest.toDF("bucket", "b", "other", "other_sketch", "other_bands")
+    # Two members that share several buckets meet in the lowest of them only.
+    lowest = F.array_min(F.array_intersect("bands", "other_bands"))
     pairs = (rest.join(other, (rest.bucket == other.bucket) & (F.col("component") < F.col("other"))
-                       & (apart <= MOST_BITS_APART))
+                       & _near(F.col("sketch"), F.col("other_sketch")) & (rest.bucket == lowest))
              .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
-    more = _confirmed(pairs, sketches, texts)
+    more = _confirmed(pairs, texts)
 
     copies = signed.join(first, "same").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     found = connected_components(links.union(more).union(copies.where("a <> b")))
