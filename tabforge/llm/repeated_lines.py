@@ -6,7 +6,7 @@ therefore move only the nearest boundaries, and a passage gives the same chunks
 Chunks that occur more than once, found by hash and confirmed by comparing their bytes, stay in the
 document with the smallest id, at their first place, and go everywhere else. Short repeats, such
 as a heading or a licence line, stay: what goes is a run of repeated chunks with ``min_words`` words
-in all, short lines next to a passage among them.
+in all, short lines next to a passage among them. Blank lines do not end a run.
 
 Everything is a DataFrame expression; texts themselves are shuffled only where a chunk repeats and
 where a document changes.
@@ -65,23 +65,23 @@ def line_chunks(text: Column, long_line: int = 12, lines_per_chunk: int = 2) ->
 
 def repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id``, ``text_key``, and the places and words of the chunks that have to go."""
+    placed = F.transform(line_chunks(F.col("text")), lambda chunk, i: chunk.withField("place", i))
     chunks = docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"),
-        F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"),
-    ).select("doc_id", "text_key", "place", "chunk.*", F.xxhash64("chunk.text").alias("hash")
-             ).where("words > 0")
+        F.posexplode(F.filter(placed, lambda chunk: chunk["words"] > 0)).alias("number", "chunk"),
+    ).select("doc_id", "text_key", "number", "chunk.*", F.xxhash64("chunk.text").alias("hash"))
     often = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     found = stored(chunks.join(often, "hash", "left_semi"), "repeated-lines")
     first = (found.groupBy("hash", "text").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
              .where("n > 1").drop("n"))
     copies = found.join(first, ["hash", "text"]).select(
-        "doc_id", "text_key", "place", "words", "hash",
+        "doc_id", "text_key", "place", "number", "words", "hash",
         F.coalesce(F.col("first_id") < F.col("doc_id"), F.col("first_id").isNotNull()).alias("later"))
     in_doc = W.partitionBy("doc_id", "text_key")
     again = F.row_number().over(W.partitionBy("doc_id", "text_key", "hash").orderBy("place")) > 1
     gone = (copies.dropDuplicates(["doc_id", "text_key", "place"])
             .withColumn("again", again).where("later OR again")
-            .withColumn("run", F.col("place") - F.row_number().over(in_doc.orderBy("place")))
+            .withColumn("run", F.col("number") - F.row_number().over(in_doc.orderBy("number")))
             .withColumn("run_words", F.sum("words").over(W.partitionBy("doc_id", "text_key", "run")))
             .where(F.col("run_words") >= min_words))
     return gone.groupBy("doc_id", "text_key").agg(

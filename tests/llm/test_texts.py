@@ -53,6 +53,14 @@ def test_repeated_passages_go_and_short_repeats_stay(spark):
     assert [left[i].row.text for i in (3, 4, 5)] == [None, "", "\n\n"]
 
 
+def test_blank_lines_do_not_end_a_repeated_passage(spark):
+    passage = "\n\n".join(words(i, 25) for i in range(4))
+    docs = spark.createDataFrame([(i, f"{words(100 + i, 30)}\n\n{passage}", None, "x") for i in (1, 2)], DOCS)
+    left = {r.row.doc_id: r for r in repeated_lines.without_repeated_lines(docs).collect()}
+    assert left[1].removed_words == 0 and left[1].row.text.endswith(passage)
+    assert left[2].removed_words == 100 and left[2].row.text.strip() == words(102, 30)
+
+
 def test_chunks_join_to_the_text(spark):
     texts = ["", "a", "a\n\nb\n", "\n".join(words(i, i % 17) for i in range(90))]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
