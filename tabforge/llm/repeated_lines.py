@@ -1,15 +1,14 @@
 """Removal of passages of lines that repeat across a corpus.
 
-A text is cut into chunks of lines where its content says so: a rolling hash over the hashes of
-neighbouring lines closes a chunk, and a long line is a chunk of its own. Inserted or missing lines
-therefore move only the nearest boundaries, and a passage gives the same chunks in every document.
-Chunks that occur more than once, found by hash and confirmed by comparing their bytes, stay in the
-document with the smallest id, at their first place, and go everywhere else. Short repeats, such
-as a heading or a licence line, stay: what goes is a run of repeated chunks with ``min_words`` words
-in all, short lines next to a passage among them. Blank lines do not end a run.
+A line repeats where another place has the same line, if it is long, or the same two lines in a row,
+if one of them is short. Every line is looked at by itself, so a passage is found from its first to
+its last line, whatever stands around it. Lines that repeat stay in the document with the smallest
+id, at their first place, and go everywhere else. Short repeats, such as a heading or a licence
+line, stay: what goes is a run of repeated lines with ``min_words`` words in all. Blank lines do not
+end a run, and go with the line before them.
 
-Everything is a DataFrame expression; texts themselves are shuffled only where a chunk repeats and
-where a document changes.
+Everything is a DataFrame expression. Lines are compared by their SHA-256 digests; texts themselves
+are shuffled only where a document changes.
 
 Missing and empty texts stay as they are. A missing id counts as larger than all others. Rows that
 share an id, repeated rows among them, never give way to each other.
@@ -24,6 +23,8 @@ from pyspark.sql import Window as W
 from tabforge.session import stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
+#: A newline before a line that has words.
+NEXT_LINE = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
 
 
 def _let(value: Column, body) -> Column:
@@ -31,57 +32,54 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def line_chunks(text: Column, long_line: int = 12, lines_per_chunk: int = 2) -> Column:
-    """The text's chunks in order, each with its text and number of words.
+def line_chunks(text: Column) -> Column:
+    """The text's chunks in order, each with its text, its line's digest and number of words.
 
-    Joined by newlines they give the text again. A chunk ends on average after
-    ``lines_per_chunk`` lines of less than ``long_line`` words.
+    A chunk is a line and the blank lines after it; blank lines at the start are one of their own.
+    Joined by newlines the chunks give the text again.
     """
-    lines = F.transform(F.split(text, "\n", -1), lambda line: F.struct(
-        line.alias("line"), F.xxhash64(line).alias("hash"),
-        F.size(F.filter(F.split(line, BLANKS), lambda w: w != "")).alias("words")))
-
-    def ends(rows: Column) -> Column:
-        def closes(i: Column) -> Column:
-            rolling = F.when(i == 0, rows[0]["hash"]).otherwise(
-                F.shiftleft(rows[F.greatest(i - 1, F.lit(0))]["hash"], 1).bitwiseXOR(rows[i]["hash"]))
-            following = F.get(rows, i + 1)["words"]
-            return (following.isNull() | (following >= long_line) | (rows[i]["words"] >= long_line)
-                    | (F.pmod(rolling, F.lit(lines_per_chunk)) == 0))
-        return F.filter(F.sequence(F.lit(0), F.size(rows) - 1), closes)
-
-    def chunks(rows: Column) -> Column:
-        def cut(at: Column) -> Column:
-            def one(end: Column, i: Column) -> Column:
-                start = F.when(i == 0, 0).otherwise(at[F.greatest(i - 1, F.lit(0))] + 1)
-                return _let(F.slice(rows, start + 1, end - start + 1), lambda part: F.struct(
-                    F.array_join(part["line"], "\n").alias("text"),
-                    F.aggregate(part["words"], F.lit(0), lambda a, b: a + b).alias("words")))
-            return F.transform(at, one)
-        return _let(ends(rows), cut)
-
-    return _let(lines, chunks)
-
-
-def repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
+    def chunk(part: Column) -> Column:
+        return _let(F.substring_index(part, "\n", 1), lambda line: F.struct(
+            part.alias("text"), F.unhex(F.sha2(line, 256)).alias("digest"),
+            F.size(F.filter(F.split(line, BLANKS), lambda w: w != "")).alias("words")))
+
+    return F.transform(F.split(text, NEXT_LINE, -1), chunk)
+
+
+def _comparable(chunks: Column, long_line: int) -> Column:
+    """What is looked up elsewhere: every long line, and every two lines of which one is short."""
+    def at(chunk: Column, i: Column) -> Column:
+        def line(of: Column, place: Column) -> Column:
+            return F.struct(place.alias("place"), of["words"].alias("words"))
+
+        before = F.get(chunks, i - 1)
+        alone = F.when(chunk["words"] >= long_line, F.struct(
+            chunk["digest"].alias("digest"), F.array(line(chunk, i)).alias("lines")))
+        pair = F.when((before["words"] > 0) & (F.least(before["words"], chunk["words"]) < long_line), F.struct(
+            F.unhex(F.sha2(F.concat(before["digest"], chunk["digest"]), 256)).alias("digest"),
+            F.array(line(before, i - 1), line(chunk, i)).alias("lines")))
+        return F.array_compact(F.array(alone, pair))
+
+    return F.flatten(F.transform(chunks, at))
+
+
+def repeated_chunks(docs: DataFrame, min_words: int, long_line: int = 12) -> DataFrame:
     """``doc_id``, ``text_key``, and the places and words of the chunks that have to go."""
-    placed = F.transform(line_chunks(F.col("text")), lambda chunk, i: chunk.withField("place", i))
-    chunks = docs.select(
+    found = stored(docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"),
-        F.posexplode(F.filter(placed, lambda chunk: chunk["words"] > 0)).alias("number", "chunk"),
-    ).select("doc_id", "text_key", "number", "chunk.*", F.xxhash64("chunk.text").alias("hash"))
-    often = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    found = stored(chunks.join(often, "hash", "left_semi"), "repeated-lines")
-    first = (found.groupBy("hash", "text").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
+        F.explode(_let(line_chunks(F.col("text")), lambda chunks: _comparable(chunks, min(long_line, min_words)))
+                  ).alias("part")).select("doc_id", "text_key", "part.*"), "repeated-lines")
+    first = (found.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
              .where("n > 1").drop("n"))
-    copies = found.join(first, ["hash", "text"]).select(
-        "doc_id", "text_key", "place", "number", "words", "hash",
+    copies = found.join(first, "digest").select(
+        "doc_id", "text_key", "digest", "lines",
         F.coalesce(F.col("first_id") < F.col("doc_id"), F.col("first_id").isNotNull()).alias("later"))
+    start = F.col("lines")[0]["place"]
+    again = F.rank().over(W.partitionBy("doc_id", "text_key", "digest").orderBy(start)) > 1
     in_doc = W.partitionBy("doc_id", "text_key")
-    again = F.row_number().over(W.partitionBy("doc_id", "text_key", "hash").orderBy("place")) > 1
-    gone = (copies.dropDuplicates(["doc_id", "text_key", "place"])
-            .withColumn("again", again).where("later OR again")
-            .withColumn("run", F.col("number") - F.row_number().over(in_doc.orderBy("number")))
+    gone = (copies.withColumn("again", again).where("later OR again")
+            .select("doc_id", "text_key", F.inline("lines")).distinct()
+            .withColumn("run", F.col("place") - F.row_number().over(in_doc.orderBy("place")))
             .withColumn("run_words", F.sum("words").over(W.partitionBy("doc_id", "text_key", "run")))
             .where(F.col("run_words") >= min_words))
     return gone.groupBy("doc_id", "text_key").agg(

@@ -61,6 +61,29 @@ def test_blank_lines_do_not_end_a_repeated_passage(spark):
     assert left[2].removed_words == 100 and left[2].row.text.strip() == words(102, 30)
 
 
+def test_passages_of_short_lines_go_whatever_stands_around_them(spark):
+    rng = np.random.default_rng(5)
+
+    def lines(seed: int, least: int) -> list[str]:
+        out: list[str] = []
+        while sum(len(line.split()) for line in out) < least:
+            out.append(words(1000 * seed + len(out), int(rng.integers(6, 12))))
+        return out
+
+    rows, own = [], {}
+    for i in range(60):
+        passage = lines(i, 51)
+        for doc_id in (i, 100 + i):
+            before, after = lines(1000 + doc_id, 30), lines(2000 + doc_id, 30)
+            own[doc_id] = "\n".join(before + after)
+            rows.append((doc_id, "\n".join(before + passage + after), None, "x"))
+    found = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    whole = {doc_id: text for doc_id, text, _, _ in rows}
+    left = {r.row.doc_id: r.row.text for r in found}
+    assert sum(left[i] == whole[i] for i in range(60)) == 60
+    assert sum(left[100 + i] == own[100 + i] for i in range(60)) == 60
+
+
 def test_chunks_join_to_the_text(spark):
     texts = ["", "a", "a\n\nb\n", "\n".join(words(i, i % 17) for i in range(90))]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
