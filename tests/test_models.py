@@ -58,6 +58,22 @@ def test_fold_fits_do_not_depend_on_partitions(spark):
     assert ((scored.label - scored.p) ** 2).mean() ** 0.5 == pytest.approx(one[2].best_rmse)
 
 
+def test_all_rows_of_a_fold_validate_its_model_where_a_fit_sees_a_sample(spark):
+    matrix = _matrix(spark, 800).cache()
+    for preset in (tf.BoostingPreset("stops", 0.3, 3, 400, patience=5), tf.BoostingPreset("goes on", 0.02, 3, 150)):
+        fits = tf.fit_folds(matrix, preset, [1, 2], fit_rows=400)
+        assert list(fits) == [1, 2]
+        for fold, fit in fits.items():
+            assert fit.valid_rows == 200
+            assert tf.patience_stop(fit.losses["rmse"].tolist(), preset.patience)[:2] == (fit.best_round, fit.stopped_round)
+            scored = matrix.where(F.col("fold") == fold).select(
+                "label", tf.prediction(fit.trees, F.col("features")).alias("p")).toPandas()
+            assert ((scored.label - scored.p) ** 2).mean() ** 0.5 == pytest.approx(fit.best_rmse)
+            assert (scored.label - scored.p).abs().mean() == pytest.approx(fit.losses["mae"][fit.best_round - 1])
+    unvalidated = tf.fit_folds(matrix.withColumn("fold", F.lit(0)), preset, [1], fit_rows=400)[1]
+    assert len(unvalidated.trees.values) == 150 and unvalidated.valid_rows == 0
+
+
 def test_forest_beats_the_mean(spark):
     matrix = _matrix(spark)
     forest = tf.fit_forests(matrix, [1], trees=20, depth=6)[1]
