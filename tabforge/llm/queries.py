@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import (byte_pairs, language_model, mixing, near_duplicates, quality, repeated_lines,
-                          toxic_spans, vector_links, vector_search, web_archives)
+from tabforge.llm import (byte_pairs, language_model, mixing, near_duplicates, nearest_vectors, quality,
+                          repeated_lines, toxic_spans, vector_links, vector_search, web_archives)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,6 +84,13 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_links.linked_vectors(vectors, 0.95)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors found with the highest inner products for every 20th vector."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back from the archives that this job writes."""
     index = web_archives.write_archives(_table(spark, data_dir, "pages"))
