@@ -56,50 +56,63 @@ _KIND = np.array([1 if 65 <= b < 91 else 2 if 48 <= b < 58 else 3 if b in b" \t\
                   else 0 if b > 127 or 97 <= b < 123 else 4 for b in range(256)])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 300) -> np.ndarray:
-    """Weights of a logistic regression on scaled columns, the last one for a constant."""
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    z = np.hstack([(x - mean) / scale, np.ones((len(x), 1))]).astype(np.float32)
-    y = y.astype(np.float32)
-    w, ahead, rate = np.zeros(z.shape[1], np.float32), np.zeros(z.shape[1], np.float32), 4 / (z ** 2).sum(1).mean()
+def fit_logistic(x: np.ndarray, y: np.ndarray, use: np.ndarray | None = None, ridge: float = 1e-4,
+                 steps: int = 300) -> np.ndarray:
+    """Weights of a logistic regression on the rows of ``x`` in ``use``, the last one for a constant.
+
+    Columns count as scaled to mean 0 and deviation 1. The scaling is worked into the weights, so
+    that the rows are never copied.
+    """
+    use = np.ones(len(x), np.float32) if use is None else use.astype(np.float32)
+    n, total, square = use.sum(), np.zeros(x.shape[1]), np.zeros(x.shape[1])
+    for at in range(0, len(x), 1024):
+        part, own = x[at:at + 1024].astype(np.float64), use[at:at + 1024]
+        total += own @ part
+        square += own @ (part * part)
+    mean, variance = total / n, np.maximum(0, square / n - (total / n) ** 2)
+    scale = np.sqrt(variance) + 1e-3
+    w, ahead, rate = np.zeros(len(mean) + 1), np.zeros(len(mean) + 1), 4 / ((variance / scale ** 2).sum() + 1)
     for i in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(z @ ahead, -30, 30)))
-        new = ahead - rate * (z.T @ (p - y) / len(y) + ridge * ahead)
+        own = ahead[:-1] / scale
+        odds = x @ own.astype(x.dtype) + (ahead[-1] - mean @ own)
+        miss = use * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - y)
+        slope = np.append((miss.astype(x.dtype) @ x - mean * miss.sum()) / scale, miss.sum())
+        new = ahead - rate * (slope / n + ridge * ahead)
         ahead, w = new + i / (i + 3) * (new - w), new
     return np.append(w[:-1] / scale, w[-1] - (w[:-1] * mean / scale).sum())
 
 
 def log_odds(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return x @ w[:-1] + w[-1]
-
-
-def co_train(views: list[np.ndarray], y: np.ndarray, pools: list[np.ndarray], rounds: int = 4,
-             share: float = 0.1) -> list[np.ndarray]:
-    """Calibrated weights for each of two views of the same labelled and unlabelled rows."""
-    held = np.arange(len(y)) % 4 == 0
-    if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
-        held = np.zeros(len(y), dtype=bool)
-    taught = [(v[~held], y[~held]) for v in views]
-    free = np.ones(len(pools[0]), dtype=bool)
+    return x @ w[:-1].astype(x.dtype) + w[-1]
+
+
+def co_train(views: list[np.ndarray], y: np.ndarray, rounds: int = 4, share: float = 0.1) -> list[np.ndarray]:
+    """Calibrated weights for each of two views of the same rows, the first ``len(y)`` of them labelled."""
+    known = np.arange(len(views[0])) < len(y)
+    held = known & (np.arange(len(known)) % 4 == 0)
+    y_all = np.append(y, np.zeros(len(known) - len(y)))
+    if len(set(y_all[held])) < 2 or len(set(y_all[known & ~held])) < 2:
+        held = np.zeros(len(known), dtype=bool)
+    taught = [(y_all.copy(), known & ~held) for _ in views]
+    free = ~known
     for _ in range(rounds):
-        fitted = [fit_logistic(*rows) for rows in taught]
+        fitted = [fit_logistic(x, *rows) for x, rows in zip(views, taught, strict=True)]
         for own, other in ((0, 1), (1, 0)):
             left = np.flatnonzero(free)
             if not len(left):
                 break
-            odds = log_odds(pools[own][left], fitted[own])
+            odds = log_odds(views[own], fitted[own])[left]
             order, n = np.argsort(odds), max(1, int(share * len(left)))
             bad = int(round(n * (1 - y.mean())))
             sure = np.concatenate([order[:bad], order[len(order) - (n - bad):]])
             sure = sure[np.abs(odds[sure]) > 3]
             free[left[sure]] = False
-            taught[other] = (np.vstack([taught[other][0], pools[other][left[sure]]]),
-                             np.append(taught[other][1], odds[sure] > 0))
-    out = []
-    for view, rows in zip(views, taught, strict=True):
-        w = fit_logistic(*rows)
-        check = held if held.any() else ~held
-        slope, base = fit_logistic(log_odds(view[check], w)[:, None], y[check])
+            taught[other][0][left[sure]] = odds[sure] > 0
+            taught[other][1][left[sure]] = True
+    check, out = held if held.any() else known, []
+    for x, rows in zip(views, taught, strict=True):
+        w = fit_logistic(x, *rows)
+        slope, base = fit_logistic(log_odds(x, w)[check][:, None], y_all[check])
         out.append(np.append(w[:-1] * slope, w[-1] * slope + base))
     return out
 
@@ -109,16 +122,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000,
     """The two views' weights, or nothing where the labels show only one kind."""
     columns = ["text", "source", "lang"]
     known = labelled_sample(docs.select("doc_id", *columns), labels, "quality", labelled)
-    pool = unlabelled_sample(docs.select("doc_id", *columns), labels, unlabelled)
-    viewed = lambda rows: rows.where("text <> ''").select("doc_id", "label", _views(*columns).alias("x"))
-    rows = viewed(known).toPandas().sort_values("doc_id", kind="stable")
-    if rows.label.nunique() < 2:
+    pool = unlabelled_sample(docs.select("doc_id", *columns), labels, unlabelled).withColumn("label", F.lit(None).cast("int"))
+    rows = known.select(*pool.columns).union(pool).where("text <> ''").select("doc_id", "label", _views(*columns).alias("x")).toArrow()
+    label = rows.column("label").to_numpy().astype(float)
+    order = np.lexsort((rows.column("doc_id").to_numpy(), np.isnan(label)))
+    y = label[order][:len(label) - np.isnan(label).sum()]
+    if len(set(y)) < 2:
         return None
-    free = viewed(pool.withColumn("label", F.lit(0))).toPandas().sort_values("doc_id", kind="stable")
-    cut = CONTENT_BINS + 2
-    x = np.stack(rows.x)
-    extra = np.stack(free.x) if len(free) else x[:0]
-    return co_train([x[:, :cut], x[:, cut:]], rows.label.to_numpy(float), [extra[:, :cut], extra[:, cut:]])
+    cut, x = CONTENT_BINS + 2, np.empty((len(label), CONTENT_BINS + 2 + 2 * NAME_BINS + 9), np.float32)
+    place, at = np.argsort(order), 0
+    for part in rows.column("x").chunks:
+        x[place[at:at + len(part)]] = part.flatten().to_numpy().reshape(len(part), -1)
+        at += len(part)
+    del rows
+    return co_train([x[:, :cut], x[:, cut:]], y)
 
 
 @F.arrow_udf(T.ArrayType(T.FloatType()))
