@@ -14,24 +14,21 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tabforge.plans import ingest, modeling
-from tabforge.sources.sinks import write_submission_csv
+from tabforge.sources.sinks import submission_path
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Cross-validate and predict listing prices.")
     parser.add_argument("--data-dir", required=True, help="folder holding the listing tables")
-    parser.add_argument("--output", required=True, help="folder for the predictions CSV")
-    parser.add_argument("--single-file", action="store_true",
-                        help="write one CSV part file (small outputs only)")
+    parser.add_argument("--output", required=True, help="folder for the versions of the predictions CSV")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tabforge-train-and-predict").getOrCreate()
     ingest.load_listings(spark, args.data_dir)
-    predictions = modeling.train_and_predict(spark, args.data_dir)
+    modeling.train_and_predict(spark, args.data_dir, args.output)
     for name, score in modeling.run_report(spark, args.data_dir).items():
         print(f"{name} features: mean CV RMSE {score:.4f}")
-    write_submission_csv(predictions, args.output, single_file=args.single_file)
-    print(f"predictions written to {args.output}")
+    print(f"predictions written to {submission_path(spark, args.output)}")
 
 
 if __name__ == "__main__":

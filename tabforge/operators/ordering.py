@@ -37,18 +37,8 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
     return cond
 
 
-def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
-              position_col: str = "position", size_col: str = "group_size",
-              num_partitions: int | None = None, max_groups: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Add a 0-based ``position`` of each row within its ``partition_by`` group, ordered by
-    ``order_by`` ascending (NULLs first, as in Spark's ascending sort), and the group size.
-
-    Rows tied on every key get distinct consecutive positions in an unspecified order, which is
-    harmless when only the key values at given positions are read.
-    """
-    spark = df.sparkSession
-    parts = num_partitions or shuffle_partitions(spark)
-    keys = [*partition_by, *order_by]
+def _ranged(df: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """Rows sorted by ``keys`` over range partitions, tagged with ``_part`` and a rising ``_row``."""
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
                            F.monotonically_increasing_id().alias("_row"))
@@ -56,14 +46,18 @@ def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str
     # two evaluations may cut the ranges differently. The tagged rows are therefore written once
     # to the shared checkpoint folder; the partition table and the rows both read that copy,
     # which also survives the loss of executors.
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     cached = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = cached.checkpoint(eager=True)
     cached.unpersist()
+    return tagged
 
-    group_cols = list(partition_by)
-    stats = tagged.groupBy("_part", *group_cols).agg(F.min("_row").alias("_first"),
-                                                     F.count(F.lit(1)).alias("_count"))
+
+def _with_earlier_parts(tagged: DataFrame, group_cols: Sequence[str], amount: Column, total_col: str,
+                        small: bool) -> DataFrame:
+    """Add ``_offset``, the ``amount`` of the group's earlier range partitions, ``_first``, the first
+    ``_row`` of the group in its partition, and the group's total."""
+    stats = tagged.groupBy("_part", *group_cols).agg(F.min("_row").alias("_first"), amount.alias("_count"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
@@ -71,26 +65,68 @@ def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str
         F.col("_part").alias("_spart"), *[F.col(c).alias(f"_s_{c}") for c in group_cols],
         "_first",
         F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_count").over(whole).alias(size_col))
-
-    # The partition table is bounded by partitions + groups. Without groups it is always small;
-    # with groups, a cheap distinct count over the group columns decides the join strategy.
-    small = True
-    if group_cols:
-        small = df.select(*group_cols).distinct().count() + parts <= max_groups
+        F.sum("_count").over(whole).alias(total_col))
     if small:
         stats = F.broadcast(stats)
     cond = F.col("_part") == F.col("_spart")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-    joined = tagged.join(stats, cond, "inner")
-    out_cols = [c for c in df.columns]
+    return tagged.join(stats, cond, "inner")
+
+
+def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
+              position_col: str = "position", size_col: str = "group_size",
+              num_partitions: int | None = None, max_groups: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Add a 0-based ``position`` of each row within its ``partition_by`` group, ordered by
+    ``order_by`` ascending (NULLs first, as in Spark's ascending sort), and the group size.
+
+    Rows tied on every key get distinct consecutive positions in an unspecified order, which is
+    harmless when only the key values at given positions are read.
+    """
+    parts = num_partitions or shuffle_partitions(df.sparkSession)
+    group_cols = list(partition_by)
+    tagged = _ranged(df, [*group_cols, *order_by], parts)
+    # The partition table is bounded by partitions + groups. Without groups it is always small;
+    # with groups, a cheap distinct count over the group columns decides the join strategy.
+    small = not group_cols or df.select(*group_cols).distinct().count() + parts <= max_groups
+    joined = _with_earlier_parts(tagged, group_cols, F.count(F.lit(1)), size_col, small)
     return joined.select(
-        *out_cols,
+        *df.columns,
         (F.col("_offset") + F.col("_row") - F.col("_first")).alias(position_col),
         F.col(size_col))
 
 
+def running_totals(df: DataFrame, amount: str, order_by: Sequence[str], partition_by: Sequence[str],
+                   before_col: str = "before", total_col: str = "total") -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of each row's group, and over the whole group.
+
+    A group may span many range partitions: each is summed up by itself, and the sums of earlier
+    ones are added. No join is forced, so adaptive execution picks it by the sizes it finds.
+    """
+    groups = list(partition_by)
+    tagged = _ranged(df, [*groups, *order_by], shuffle_partitions(df.sparkSession))
+    joined = _with_earlier_parts(tagged, groups, F.sum(amount), total_col, small=False)
+    earlier = Window.partitionBy("_part", *groups).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    return joined.select(*df.columns, (F.col("_offset") + F.coalesce(F.sum(amount).over(earlier), F.lit(0)))
+                         .alias(before_col), total_col)
+
+
+def with_previous(df: DataFrame, columns: Sequence[str], order_by: Sequence[str],
+                  partition_by: Sequence[str]) -> DataFrame:
+    """Add ``previous``, a struct of ``columns`` of the row before in the same group, NULL for the first.
+
+    Rows meet by their exact positions, so the row before is found across the borders of range
+    partitions too and no group has to fit into one task.
+    """
+    ranked = positions(df, order_by, partition_by, position_col="_at")
+    before = ranked.select(*[F.col(c).alias(f"_g_{c}") for c in partition_by], (F.col("_at") + 1).alias("_next"),
+                           F.struct(*columns).alias("previous"))
+    same = F.col("_at") == F.col("_next")
+    for c in partition_by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    return ranked.join(before, same, "left").select(*df.columns, "previous")
+
+
 def fold_of_position(position: Column, n: Column, k: int) -> Column:
     """1-based fold of a 0-based position among ``n`` rows cut into ``k`` contiguous folds, the
     first ``n mod k`` folds holding one extra row."""

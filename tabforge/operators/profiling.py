@@ -1,8 +1,8 @@
 """Distributed statistics behind the usual profiling charts.
 
 Charts become the tables behind them: histograms, box statistics, correlations, kernel densities
-and bootstrap intervals. Exact order statistics use ``positions`` (range partitioning), so a hot
-group never lands in one task; approximate ones use mergeable quantile sketches. Densities and
+and bootstrap intervals. Exact order statistics use running counts of distinct values over range
+partitions, so neither a hot group nor a hot value lands in one task; approximate ones use mergeable quantile sketches. Densities and
 bootstrap replicates are generated map-side and reduced by partial aggregation, so only
 ``groups x grid points`` (or ``x replicates``) rows are shuffled.
 """
@@ -10,12 +10,14 @@ bootstrap replicates are generated map-side and reduced by partial aggregation,
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabforge.operators.ordering import broadcast_if_small, positions
+from tabforge.operators.ordering import broadcast_if_small, running_totals
 
 
 def _p_name(p: float) -> str:
@@ -23,30 +25,33 @@ def _p_name(p: float) -> str:
 
 
 def exact_quantiles(values: DataFrame, value_col: str, group_cols: Sequence[str],
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], count_col: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles at position ``(n - 1) p`` of each group's sorted values.
 
-    NULL values must be removed beforehand. Columns: group..., n, and one ``q<p*1000>`` column per
-    probability (for example ``q0250``).
+    Equal values are counted first, so what is sorted is one row per group and distinct value, with
+    running counts: a value that fills half of a group costs no more than any other. With
+    ``count_col``, each row stands for so many values. NULL values must be removed beforehand.
+    Columns: group..., n, and one ``q<p*1000>`` column per probability (for example ``q0250``).
     """
-    ranked = positions(values.select(*group_cols, value_col), [value_col],
-                       partition_by=group_cols, size_col="_n")
-    pos = {p: (F.col("_n") - 1) * F.lit(p) for p in probs}
-    wanted = F.lit(False)
+    amount = F.count(F.lit(1)) if count_col is None else F.sum(count_col)
+    counts = values.groupBy(*group_cols, value_col).agg(amount.alias("_c"))
+    ranked = running_totals(counts, "_c", [value_col], group_cols, "_before", "_n")
+    spots = {p: (F.col("_n") - 1) * F.lit(p) for p in probs}
+
+    def covers(spot: Column) -> Column:
+        return (F.col("_before") <= spot) & (spot < F.col("_before") + F.col("_c"))
+
+    picks = [covers(edge(spot)) for spot in spots.values() for edge in (F.floor, F.ceil)]
+    aggs = [F.max("_n").alias("n")]
+    for p, spot in spots.items():
+        for name, edge in (("lo", F.floor), ("hi", F.ceil)):
+            aggs.append(F.max(F.when(covers(edge(spot)), F.col(value_col))).alias(f"_{name}{_p_name(p)}"))
+    table = ranked.where(reduce(or_, picks)).groupBy(*group_cols).agg(*aggs)
+    out = []
     for p in probs:
-        wanted = wanted | (F.col("position") == F.floor(pos[p])) | (
-            F.col("position") == F.ceil(pos[p]))
-    picks = ranked.where(wanted)
-    aggs = [F.first("_n").alias("n")]
-    for p in probs:
-        lo = F.max(F.when(F.col("position") == F.floor(pos[p]), F.col(value_col)))
-        hi = F.max(F.when(F.col("position") == F.ceil(pos[p]), F.col(value_col)))
-        aggs += [lo.alias(f"_lo{_p_name(p)}"), hi.alias(f"_hi{_p_name(p)}"),
-                 F.first(pos[p] - F.floor(pos[p])).alias(f"_fr{_p_name(p)}")]
-    table = picks.groupBy(*group_cols).agg(*aggs)
-    return table.select(*group_cols, F.col("n").cast("bigint"), *[
-        (F.col(f"_lo{_p_name(p)}") + (F.col(f"_hi{_p_name(p)}") - F.col(f"_lo{_p_name(p)}"))
-         * F.col(f"_fr{_p_name(p)}")).alias(_p_name(p)) for p in probs])
+        low, high, spot = F.col(f"_lo{_p_name(p)}"), F.col(f"_hi{_p_name(p)}"), (F.col("n") - 1) * F.lit(p)
+        out.append((low + (high - low) * (spot - F.floor(spot))).alias(_p_name(p)))
+    return table.select(*group_cols, F.col("n").cast("bigint"), *out)
 
 
 def approx_quantiles(values: DataFrame, value_col: str, group_cols: Sequence[str],

@@ -7,34 +7,40 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tabforge.sources import csv_lines as csv
 from tabforge.sources.listings import (ATTRIBUTES, read_clean, read_raw, stacked_rows,
                                        training_rows)
-from tabforge.sources.sinks import write_table
+from tabforge.sources.csv_dataset import read_csv_dataset
+from tabforge.sources.sinks import (commit_version, differing_ids, newest_version, read_or_none,
+                                    write_table)
 
 
-def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training (repeats once) and test listings stacked and tagged by split.
+def combined(train: DataFrame, test: DataFrame, template: DataFrame) -> DataFrame:
+    """Training and test listings stacked and tagged by split.
 
     Fails when an id is in both tables or when the submission template's ids differ from the
     test ids. Both checks are joins on id that stop at the first offending row.
     """
-    train = training_rows(spark, data_dir)
-    test = read_clean(spark, data_dir, "house_test")
-    template = read_raw(spark, data_dir, "submission_template").select("id")
     overlap = train.select("id").join(test.select("id"), "id", "left_semi")
     if overlap.limit(1).count() > 0:
         raise ValueError("an id appears in both the training and the test table")
-    t_ids, s_ids = template.select(F.col("id").alias("t")), test.select(F.col("id").alias("s"))
-    mismatch = t_ids.join(s_ids, t_ids["t"] == s_ids["s"], "full_outer").where(
-        F.col("t").isNull() | F.col("s").isNull())
-    if mismatch.limit(1).count() > 0:
+    if differing_ids(template, test).limit(1).count() > 0:
         raise ValueError("submission template ids differ from the test ids")
     return stacked_rows(train, test).select("id", "split", *ATTRIBUTES, "price")
 
 
+def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training (repeats once) and test listings of the Parquet tables, stacked and tagged by split."""
+    return combined(training_rows(spark, data_dir), read_clean(spark, data_dir, "house_test"),
+                    read_raw(spark, data_dir, "submission_template"))
+
+
+def load_csv_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from a folder with the three CSV files of the data set."""
+    return combined(*read_csv_dataset(spark, folder))
+
+
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.classify_lines(read_raw(spark, data_dir, "listing_csv_lines"))
 
@@ -82,15 +88,6 @@ def merge_csv_into_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- writing jobs -------------------------------------------------------------------------------
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def ingest_csv_files(spark: SparkSession, lines: DataFrame, target: str) -> dict[str, int]:
     """Parse files not ingested before into ``target``: valid records under ``records``, rejected
     lines under ``quarantine``, and the file names under ``manifest``.
@@ -99,7 +96,7 @@ def ingest_csv_files(spark: SparkSession, lines: DataFrame, target: str) -> dict
     last; readers use committed batches only (``committed``). A run interrupted before the commit
     leaves an ignored folder, and a restart re-processes exactly the uncommitted files.
     """
-    manifest = _read_or_none(spark, f"{target}/manifest")
+    manifest = read_or_none(spark, f"{target}/manifest")
     todo = lines
     if manifest is not None:
         todo = lines.join(manifest.select("file_name"), "file_name", "left_anti")
@@ -134,13 +131,7 @@ def merge_csv_job(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """
     ingest_csv_files(spark, read_raw(spark, data_dir, "listing_csv_lines"), f"{target}/ingest")
     records = committed(spark, f"{target}/ingest", "records")
-    versions = _read_or_none(spark, f"{target}/train/versions")
-    last = versions.orderBy(F.desc("number")).first() if versions else None
-    base = (spark.read.parquet(f"{target}/train/v={last.version}") if last
-            else training_rows(spark, data_dir))
-    version = uuid.uuid4().hex
-    write_table(merge_records(base, records), f"{target}/train/v={version}")
-    # Readers follow the newest entry, so a run that stops before this line changes nothing.
-    write_table(spark.createDataFrame([(last.number + 1 if last else 1, version)], "number int, version string"),
-                f"{target}/train/versions", mode="append")
-    return spark.read.parquet(f"{target}/train/v={version}")
+    base = newest_version(spark, f"{target}/train")
+    if base is None:
+        base = training_rows(spark, data_dir)
+    return commit_version(merge_records(base, records), f"{target}/train")

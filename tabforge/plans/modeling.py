@@ -20,6 +20,7 @@ from tabforge.operators import tree_fits as tf
 from tabforge.operators.ordering import assign_holdout, assign_kfold
 from tabforge.plans.features import ranked_rows
 from tabforge.plans.recipe import FeatureTable, baseline_table, engineered_table
+from tabforge.plans.validation import submitted
 from tabforge.session import checkpoint_root
 from tabforge.sources.listings import ROOMS
 
@@ -127,16 +128,16 @@ def _ensemble(predictions: DataFrame) -> DataFrame:
 
 
 def baseline_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test prices as the mean of the five baseline-feature fold models."""
-    return _ensemble(_fold_predictions(spark, data_dir, "baseline"))
+    """Test prices as the mean of the five baseline-feature fold models, as the submission file holds them."""
+    return submitted(spark, data_dir, _ensemble(_fold_predictions(spark, data_dir, "baseline")))
 
 
-def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full run: both CV scores are fitted (and cached for reporting), and test prices are
-    the mean of the five engineered-feature fold models."""
+def train_and_predict(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The full run: both CV scores are fitted (and cached for reporting), and test prices, the mean of
+    the five engineered-feature fold models, are written as a submission below ``target``."""
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(lambda name: fold_fits(spark, data_dir, name), ("baseline", "engineered")))
-    return _ensemble(_fold_predictions(spark, data_dir, "engineered"))
+    return submitted(spark, data_dir, _ensemble(_fold_predictions(spark, data_dir, "engineered")), target)
 
 
 def run_report(spark: SparkSession, data_dir: str) -> dict[str, float]:

@@ -75,3 +75,31 @@ UNION ALL
 SELECT id, loc, title, bedroom, bathroom, parking_space, 'revision' FROM latest
 WHERE action <> 'withdraw'
 """
+
+LISTING_HISTORY_SQL = f"""
+WITH revs AS (SELECT DISTINCT * FROM listing_revisions), next AS (
+  SELECT rev_id, id, action, {CLEAN_ATTRIBUTES}, event_time AS valid_from,
+         lead(event_time) OVER (PARTITION BY id ORDER BY event_time, ingest_time, rev_id) AS valid_to
+  FROM revs
+)
+SELECT rev_id, id, loc, title, bedroom, bathroom, parking_space, valid_from, valid_to
+FROM next WHERE action <> 'withdraw' AND valid_to IS DISTINCT FROM valid_from
+"""
+
+_CHANGED = ", ".join(
+    f"count(*) FILTER (place > 1 AND {c} IS DISTINCT FROM last_{c}) AS {c}_changes"
+    for c in ("loc", "title", "bedroom", "bathroom", "parking_space"))
+_LAST = ", ".join(f"lag({c}) OVER w AS last_{c}" for c in ("loc", "title", "bedroom", "bathroom", "parking_space"))
+
+REVISION_ATTRIBUTE_CHANGES_SQL = f"""
+WITH revs AS (SELECT DISTINCT * FROM listing_revisions), told AS (
+  SELECT id, rev_id, event_time, ingest_time, {CLEAN_ATTRIBUTES} FROM revs WHERE action <> 'withdraw'
+), compared AS (
+  SELECT *, row_number() OVER w AS place, {_LAST} FROM told
+  WINDOW w AS (PARTITION BY id ORDER BY event_time, ingest_time, rev_id)
+), counts AS (SELECT id, count(*) AS revisions, {_CHANGED} FROM compared GROUP BY id)
+SELECT i.id, coalesce(revisions, 0) AS revisions, coalesce(loc_changes, 0) AS loc_changes,
+       coalesce(title_changes, 0) AS title_changes, coalesce(bedroom_changes, 0) AS bedroom_changes,
+       coalesce(bathroom_changes, 0) AS bathroom_changes, coalesce(parking_space_changes, 0) AS parking_space_changes
+FROM (SELECT DISTINCT id FROM revs) i LEFT JOIN counts c ON c.id = i.id
+"""

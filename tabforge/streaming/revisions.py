@@ -1,10 +1,9 @@
 """Structured Streaming jobs over the listing revision feed.
 
-The feed arrives in ingest order and may re-deliver a revision as an exact copy (same rev_id and
-ingest time). Every job:
+The feed arrives in ingest order and may re-deliver a revision as an exact copy (same rev_id). Every job:
 
 * reads the feed with ``readStream`` and a declared schema;
-* removes copies with ``dropDuplicates(rev_id, ingest_time)``. There is no watermark, since it would
+* removes copies with ``dropDuplicates(rev_id)``. There is no watermark, since it would
   drop revisions from files that are picked up late; the state holds one key per revision, which
   the RocksDB state store keeps on disk;
 * keeps its progress in a checkpoint under the given target folder, so a restart after a stop
@@ -43,7 +42,7 @@ def revision_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def without_copies(stream: DataFrame) -> DataFrame:
     """Drop re-delivered copies of a revision, however late they or the revision arrive."""
-    return stream.dropDuplicates(["rev_id", "ingest_time"])
+    return stream.dropDuplicates(["rev_id"])
 
 
 def _normalised(prefix: str = "") -> list[Column]:
@@ -131,6 +130,37 @@ def run_stream_scoring(spark: SparkSession, source: str, model: GroupMeans,
     return scores.where(F.col("action") != "withdraw").drop("action")
 
 
+def revision_lists(stream: DataFrame) -> DataFrame:
+    """Per listing: all its revisions, each once, with missing forms as NULL."""
+    revision = F.struct("event_time", "ingest_time", "rev_id", "action", *_normalised())
+    return without_copies(stream).groupBy("id").agg(F.collect_list(revision).alias("revisions"))
+
+
+def with_periods(lists: DataFrame) -> DataFrame:
+    """Per listing: the periods in which its states held, worked out anew from all its revisions.
+
+    A revision holds from its event time to that of the next one. Those that end at once, and
+    withdrawals, have no period.
+    """
+    ordered = lists.select("id", F.array_sort("revisions").alias("r"))
+    numbers = F.sequence(F.lit(0), F.size("r") - 1)
+    periods = F.transform(numbers, lambda i: F.struct(
+        *[F.get("r", i)[c].alias(c) for c in ("rev_id", "action", *ATTRS)],
+        F.get("r", i)["event_time"].alias("valid_from"), F.get("r", i + 1)["event_time"].alias("valid_to")))
+    holds = F.filter(periods, lambda p: (p["action"] != "withdraw") & ~p["valid_to"].eqNullSafe(p["valid_from"]))
+    return ordered.select("id", holds.alias("periods"))
+
+
+def run_history(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Keep every listing's periods up to date as revisions arrive, in whatever order; returns them all.
+
+    A late revision mends the periods around it, since a batch logs the listing's whole history.
+    """
+    _run_logged(revision_lists(revision_stream(spark, source)), target, with_periods)
+    rows = current_rows(spark, target, ["id"]).select("id", F.inline("periods"))
+    return rows.select("rev_id", "id", *ATTRS, "valid_from", "valid_to")
+
+
 def _day_start(ts: str) -> Column:
     secs = F.floor(F.unix_micros(F.col(ts)) / F.lit(1_000_000 * DAY_SECONDS)) * DAY_SECONDS
     return F.timestamp_seconds(secs)
