@@ -31,10 +31,11 @@ REMEMBERED_WORDS = 400_000
 #: Longer words take a round for each of very many merges; a heap orders theirs.
 LONG_WORD_BYTES = 256
 
+# Keyed by word, so that a word's last state replaces the one before and memory doesn't grow with the rounds.
 CONTRACT_SQL = """
-WITH RECURSIVE contracted(word, tokens) AS (
+WITH RECURSIVE contracted(word, tokens) USING KEY (word) AS (
     SELECT word, tokens FROM words
-    UNION ALL
+    UNION
     SELECT word, tokens[:(best & 65535) - 1] || [(best >> 16)::INTEGER] || tokens[(best & 65535) + 2:]
     FROM (
         SELECT word, any_value(tokens) AS tokens, min((merges.merged::BIGINT << 16) | place) AS best
@@ -43,7 +44,7 @@ WITH RECURSIVE contracted(word, tokens) AS (
         GROUP BY word
     )
 )
-SELECT word, arg_min(tokens, len(tokens)) AS tokens FROM contracted GROUP BY word
+SELECT word, tokens FROM contracted
 """
 
 DECODE_SQL = """

@@ -1,8 +1,8 @@
 """Removal of passages of lines that repeat across a corpus.
 
-A line repeats where another place has the same line, if it is long, or the same two lines in a row,
-if one of them is short. Every line is looked at by itself, so a passage is found from its first to
-its last line, whatever stands around it. Lines that repeat stay in the document with the smallest
+What is looked up elsewhere are chunks of two lines in a row, at every line, and single lines that have
+``min_words`` words by themselves. A passage is therefore found from its first to its last line,
+whatever stands around it, while lines that other documents have apart from each other stay. Lines that repeat stay in the document with the smallest
 id, at their first place, and go everywhere else. Short repeats, such as a heading or a licence
 line, stay: what goes is a run of repeated lines with ``min_words`` words in all. Blank lines do not
 end a run, and go with the line before them.
@@ -46,16 +46,16 @@ def line_chunks(text: Column) -> Column:
     return F.transform(F.split(text, NEXT_LINE, -1), chunk)
 
 
-def _comparable(chunks: Column, long_line: int) -> Column:
-    """What is looked up elsewhere: every long line, and every two lines of which one is short."""
+def _comparable(chunks: Column, min_words: int) -> Column:
+    """What is looked up elsewhere: every two lines in a row, and lines that are a passage by themselves."""
     def at(chunk: Column, i: Column) -> Column:
         def line(of: Column, place: Column) -> Column:
             return F.struct(place.alias("place"), of["words"].alias("words"))
 
         before = F.get(chunks, i - 1)
-        alone = F.when(chunk["words"] >= long_line, F.struct(
+        alone = F.when(chunk["words"] >= min_words, F.struct(
             chunk["digest"].alias("digest"), F.array(line(chunk, i)).alias("lines")))
-        pair = F.when((before["words"] > 0) & (F.least(before["words"], chunk["words"]) < long_line), F.struct(
+        pair = F.when(before["words"] > 0, F.struct(
             F.unhex(F.sha2(F.concat(before["digest"], chunk["digest"]), 256)).alias("digest"),
             F.array(line(before, i - 1), line(chunk, i)).alias("lines")))
         return F.array_compact(F.array(alone, pair))
@@ -63,11 +63,11 @@ def _comparable(chunks: Column, long_line: int) -> Column:
     return F.flatten(F.transform(chunks, at))
 
 
-def repeated_chunks(docs: DataFrame, min_words: int, long_line: int = 12) -> DataFrame:
+def repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id``, ``text_key``, and the places and words of the chunks that have to go."""
     found = stored(docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"),
-        F.explode(_let(line_chunks(F.col("text")), lambda chunks: _comparable(chunks, min(long_line, min_words)))
+        F.explode(_let(line_chunks(F.col("text")), lambda chunks: _comparable(chunks, min_words))
                   ).alias("part")).select("doc_id", "text_key", "part.*"), "repeated-lines")
     first = (found.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
              .where("n > 1").drop("n"))

@@ -103,10 +103,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, pivots: i
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best other vectors.
 
     Both inputs have ``vec_id`` and ``vector`` (doubles); an id never finds itself. Ties go to the
-    smaller id.
+    smaller id. A repeated query id is asked once, with the greatest of its vectors.
     """
     result = "query_id long, rank int, vec_id long, score double"
     vectors, queries = (x.where(usable(F.col("vector"))) for x in (vectors, queries))
+    queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     width = vectors.agg(F.max(F.size("vector"))).first()[0]
     if not width:
         return vectors.sparkSession.createDataFrame([], result)

@@ -60,7 +60,7 @@ def test_search_finds_the_best_products(spark):
     points = np.vstack([points, np.zeros(8)])
     ids = np.append(np.arange(300), 302)
     found = {}
-    for row in vector_search.top_inner_products(table, table.where("vec_id % 7 = 0"), 5, pivots=4, sample=50).collect():
+    for row in vector_search.top_inner_products(table, table.where("vec_id % 7 = 0").union(table.where("vec_id = 7")), 5, pivots=4, sample=50).collect():
         found.setdefault(row.query_id, []).append((row["rank"], row.vec_id))
     assert found.keys() == {i for i in ids if i % 7 == 0}
     for query, got in found.items():

@@ -53,6 +53,24 @@ def test_repeated_passages_go_and_short_repeats_stay(spark):
     assert [left[i].row.text for i in (3, 4, 5)] == [None, "", "\n\n"]
 
 
+def test_lines_from_different_documents_are_no_passage(spark):
+    lines = [words(i, 20) for i in range(4)]
+    docs = spark.createDataFrame([(i, f"{words(50 + i, 9)}\n{line}\n{words(60 + i, 9)}", None, "x") for i, line in enumerate(lines)]
+                                 + [(9, "\n".join(lines), None, "x")], DOCS)
+    assert {r.removed_words for r in repeated_lines.without_repeated_lines(docs).collect()} == {0}
+
+
+def test_many_new_words_fit_into_memory(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = byte_pairs.read_ranks(spark, path)
+    encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Made-up words of ten Chinese characters each.
+    points = np.random.default_rng(9).integers(0x4E00, 0x9FA0, (200_000, 10))
+    text = " ".join("".join(map(chr, row)) for row in points.tolist())
+    row = byte_pairs.token_digests(spark.createDataFrame([(1, text, None, None)], DOCS), ranks).first()
+    assert row.ids == encoding.encode_ordinary(text)
+
+
 def test_blank_lines_do_not_end_a_repeated_passage(spark):
     passage = "\n\n".join(words(i, 25) for i in range(4))
     docs = spark.createDataFrame([(i, f"{words(100 + i, 30)}\n\n{passage}", None, "x") for i in (1, 2)], DOCS)
