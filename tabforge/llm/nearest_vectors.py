@@ -13,8 +13,8 @@ one may hold any share of the rows. Of equal vectors, only those that can be amo
 compared.
 
 Vectors that are null, empty, zero, or hold null or non-finite components take no part. Shorter ones
-count as filled up with zeros. Repeated rows count once; an id with several vectors counts with the
-one that scores best.
+count as filled up with zeros. Repeated rows count once; of an id's several vectors the greatest
+counts, by the first component that differs.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from tabforge.session import shuffle_partitions
 
 SLOTS, WIDTH = 4, 1.5
 BLOCK_ROWS = 1024
+#: Finds that a task holds before it merges them.
+MERGE_ROWS = 1_000_000
 #: What handing a query to one more bucket costs, in rows compared.
 VISIT_COST = 200
 
@@ -137,6 +139,19 @@ def _blocks(placed: DataFrame) -> DataFrame:
             .mapInArrow(pack, "bucket long, ids array<long>, points array<double>"))
 
 
+_NONE = np.array([], np.int64), np.array([], np.int64), np.array([], np.float64)
+
+
+def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best finds of every query, each once."""
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    new = np.append(True, (query[1:] != query[:-1]) | (ids[1:] != ids[:-1]))[:len(query)]
+    query, ids, score = query[new], ids[new], score[new]
+    good = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[good], ids[good], score[good]
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, success: float = 0.95, tables: int = 2,
                     most_buckets: int = 1024, sample: int = 2048) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best other vectors found.
@@ -146,7 +161,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, success: flo
     find a neighbour: a higher one compares more rows. A query visits ``most_buckets`` buckets of a
     table at most; buckets are chosen wide enough for that where the sample allows it.
     """
-    vectors, queries = (x.where(_nonzero(F.col("vector"))).select("vec_id", "vector") for x in (vectors, queries))
+    vectors, queries = (x.where(_nonzero(F.col("vector"))).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+                        for x in (vectors, queries))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     rows, longest, width = vectors.agg(F.count("*"), F.max(square), F.max(F.size("vector"))).first()
     if not rows:
@@ -175,6 +191,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, success: flo
                         ["bucket", "vec_id", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _NONE
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, points, query_ids, asked = (batch.column(c)[row].values.to_numpy()
@@ -186,21 +203,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, success: flo
                 # Matrix products round differently from block to block, so what may tie is scored again.
                 margin = 1e-9 * norm * np.linalg.norm(asked, axis=1)
                 query, at = np.nonzero((scores >= (least - margin)[:, None]) & (scores > -np.inf))
-                exact = (asked[query] * points[at]).sum(axis=1)
-                order = np.lexsort((ids[at], -exact, query))
-                query, at, exact = query[order], at[order], exact[order]
-                first = np.searchsorted(query, query)
-                good = np.arange(len(query)) - first < k
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[query[good]]), pa.array(ids[at[good]]),
-                                                  pa.array(exact[good])], ["query_id", "vec_id", "score"])
+                found = query_ids[query], ids[at], (asked[query] * points[at]).sum(axis=1)
+                best = tuple(np.concatenate(pair) for pair in zip(best, found, strict=True))
+                if len(best[0]) > MERGE_ROWS:
+                    best = _best(*best, k)
+                    if len(best[0]) > MERGE_ROWS // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in best], ["query_id", "vec_id", "score"])
+                        best = _NONE
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in _best(*best, k)], ["query_id", "vec_id", "score"])
 
     placed = "bucket long, vec_id long, vector array<double>"
     # A query's own id may be among equal vectors, so one more than k of them can matter.
     equal = W.partitionBy("vector").orderBy("vec_id")
-    kept = (vectors.dropDuplicates().withColumn("at", F.row_number().over(equal)).where(F.col("at") <= k + 1)
+    kept = (vectors.withColumn("at", F.row_number().over(equal)).where(F.col("at") <= k + 1)
             .select("vec_id", "vector"))
     stored = _blocks(kept.mapInArrow(store, placed))
-    asked = _blocks(queries.dropDuplicates().mapInArrow(ask, placed)).select(
+    asked = _blocks(queries.mapInArrow(ask, placed)).select(
         "bucket", F.col("ids").alias("query_ids"), F.col("points").alias("query_points"))
     found = (stored.join(asked, "bucket").mapInArrow(compare, "query_id long, vec_id long, score double")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
