@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from tabforge.functions.missing import clean_double, clean_string
 from tabforge.operators.group_mean import GroupMeans
 from tabforge.sources.listings import REVISION_SCHEMA
+from tabforge.sources.sinks import commit_version, newest_version
 
 ATTRS = ("loc", "title", "bedroom", "bathroom", "parking_space")
 DAY_SECONDS = 86400
+#: Logged batches that readers go through before they are merged.
+MERGE_AFTER = 20
 
 
 def revision_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -70,10 +73,12 @@ def _log_batches(target: str):
     return write
 
 
-def _run_logged(result: DataFrame, target: str, transform=None) -> None:
-    """Run an update-mode stream until the available input is processed, logging each batch."""
-    log = f"{target}/log"
-    writer = _log_batches(log)
+def _run_logged(result: DataFrame, target: str, keys: list[str], transform=None) -> None:
+    """Run an update-mode stream until the available input is processed, logging each batch.
+
+    After every ``MERGE_AFTER`` batches the log is merged into one table.
+    """
+    writer = _log_batches(f"{target}/log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         writer(transform(batch) if transform else batch, batch_id)
@@ -82,14 +87,37 @@ def _run_logged(result: DataFrame, target: str, transform=None) -> None:
              .option("checkpointLocation", f"{target}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    last = query.lastProgress
+    if last and last["batchId"] >= MERGE_AFTER and last["batchId"] - _merged(result.sparkSession, target)[1] >= MERGE_AFTER:
+        merge_log(result.sparkSession, target, keys)
 
 
-def current_rows(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The current content of a logged table: the last logged row of each key."""
+def _merged(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    """The merged part of a logged table, or nothing yet, and the last batch in it."""
+    merged = newest_version(spark, f"{target}/merged")
+    return merged, -1 if merged is None else merged.agg(F.max("batch_id")).first()[0]
+
+
+def _last_rows(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The last logged row of each key, with its ``batch_id``: from the merged table and later batches."""
     log = spark.read.parquet(f"{target}/log")
+    merged, last = _merged(spark, target)
+    if merged is not None:
+        log = merged.unionByName(log.where(F.col("batch_id") > last))
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    last = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    rows = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"),
+                                  F.max("batch_id").alias("batch_id"))
+    return rows.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "batch_id")
+
+
+def merge_log(spark: SparkSession, target: str, keys: list[str]) -> None:
+    """Write the current content of a logged table as one table, so that readers skip the batches in it."""
+    commit_version(_last_rows(spark, target, keys), f"{target}/merged")
+
+
+def current_rows(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The current content of a logged table: the last logged row of each key."""
+    return _last_rows(spark, target, keys).drop("batch_id")
 
 
 def run_dedup(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -111,7 +139,7 @@ def state_rows(batch: DataFrame) -> DataFrame:
 
 def run_latest_state(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Upsert the current state of every listing by id; returns listings not withdrawn."""
-    _run_logged(latest_state(revision_stream(spark, source)), target, state_rows)
+    _run_logged(latest_state(revision_stream(spark, source)), target, ["id"], state_rows)
     state = current_rows(spark, target, ["id"])
     return state.where(F.col("action") != "withdraw").drop("action")
 
@@ -125,7 +153,7 @@ def run_stream_scoring(spark: SparkSession, source: str, model: GroupMeans,
         return model.predict(rows, prediction_col="price").select(
             "id", "action", "loc", "price", "updated_at")
 
-    _run_logged(latest_state(revision_stream(spark, source)), target, score)
+    _run_logged(latest_state(revision_stream(spark, source)), target, ["id"], score)
     scores = current_rows(spark, target, ["id"])
     return scores.where(F.col("action") != "withdraw").drop("action")
 
@@ -156,7 +184,7 @@ def run_history(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     A late revision mends the periods around it, since a batch logs the listing's whole history.
     """
-    _run_logged(revision_lists(revision_stream(spark, source)), target, with_periods)
+    _run_logged(revision_lists(revision_stream(spark, source)), target, ["id"], with_periods)
     rows = current_rows(spark, target, ["id"]).select("id", F.inline("periods"))
     return rows.select("rev_id", "id", *ATTRS, "valid_from", "valid_to")
 
@@ -182,7 +210,7 @@ def window_counts(stream: DataFrame, allowance_hours: int = 6) -> DataFrame:
 
 
 def run_window_counts(spark: SparkSession, source: str, target: str) -> DataFrame:
-    _run_logged(window_counts(revision_stream(spark, source)), target)
+    _run_logged(window_counts(revision_stream(spark, source)), target, ["window_start", "loc"])
     out = current_rows(spark, target, ["window_start", "loc"])
     return out.select("window_start", "loc", *[F.col(c).cast("bigint") for c in
                                                ("listed", "updated", "withdrawn", "late_dropped")])
@@ -200,7 +228,7 @@ def lateness(stream: DataFrame, late_seconds: int = 3600) -> DataFrame:
 
 
 def run_lateness_profile(spark: SparkSession, source: str, target: str) -> DataFrame:
-    _run_logged(lateness(revision_stream(spark, source)), target)
+    _run_logged(lateness(revision_stream(spark, source)), target, ["_day"])
     out = current_rows(spark, target, ["_day"])
     return out.select(F.date_from_unix_date("_day").alias("day"),
                       F.col("revisions").cast("bigint"), F.col("late").cast("bigint"),

@@ -90,3 +90,15 @@ def test_late_revisions_mend_periods(spark):
             found = rv.run_history(spark, f"{root}/in", f"{root}/out").collect()
         assert {(p.rev_id, p.loc, p.valid_from.hour, p.valid_to and p.valid_to.hour) for p in found} == expected
         assert len(found) == len(expected)
+
+
+def test_merged_log_reads_the_same(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(rv, "MERGE_AFTER", 2)
+    root = f"{checkpoint_root(spark)}/merge-{uuid.uuid4().hex}"
+    feed = read_raw(spark, small_dir, "listing_revisions")
+    for part in range(6):
+        feed.where(F.col("rev_id") % 6 == part).coalesce(1).write.parquet(f"{root}/in/p={part}")
+        found = rv.run_latest_state(spark, f"{root}/in", f"{root}/out")
+    whole = rv.run_latest_state(spark, os.path.join(small_dir, "listing_revisions.parquet"), f"{root}/whole")
+    assert rows_of(found.toPandas()) == rows_of(whole.toPandas())
+    assert spark.read.parquet(f"{root}/out/merged/versions").count() == 2
