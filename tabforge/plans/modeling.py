@@ -19,7 +19,8 @@ from tabforge.operators import models as md
 from tabforge.operators import tree_fits as tf
 from tabforge.operators.ordering import assign_holdout, assign_kfold
 from tabforge.plans.features import ranked_rows
-from tabforge.plans.recipe import FeatureTable, baseline_table, engineered_table
+from tabforge.plans.recipe import (FeatureTable, baseline_table, engineered_table,
+                                   sparse_engineered_table)
 from tabforge.plans.validation import submitted
 from tabforge.session import checkpoint_root
 from tabforge.sources.listings import ROOMS
@@ -265,5 +266,10 @@ def notebook_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engineered feature table of training and test listings (wide, pruned)."""
-    return feature_table(spark, data_dir, "engineered").named()
+    """The engineered features of training and test listings, those per category value in sparse form."""
+    return sparse_engineered_table(spark, data_dir).rows
+
+
+def engineered_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and name of every feature that ``engineered_features`` has in sparse form."""
+    return sparse_engineered_table(spark, data_dir).names

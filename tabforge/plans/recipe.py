@@ -37,10 +37,13 @@ from tabforge.functions.rowwise import cross_key
 from tabforge.operators import encoders as enc
 from tabforge.operators.ordering import broadcast_if_small
 from tabforge.plans.features import (CROSS_PAIRS, with_bucket_sums, with_rank_products)
+from tabforge.session import stored
 from tabforge.sources.listings import ATTRIBUTES, CATEGORIES, ROOMS, all_rows, training_rows
 
 MAX_LEVELS = 20_000
 PRUNED_PREFIXES = ("bedroom_", "parking_space_", "title_")
+#: Columns whose values keep an indicator each.
+INDICATED = ("loc", "bathroom")
 PRUNED_COLUMNS = ("loc/title", "loc/title_bedroom_mean", "loc/title_parking_space_mean",
                   "map_title_bedroom", "map_title_bathroom", "map_title_parking_space",
                   "parking_space", "bathroom")
@@ -93,28 +96,12 @@ def baseline_table(spark: SparkSession, data_dir: str) -> FeatureTable:
     return FeatureTable(baseline_features(spark, data_dir), names, names)
 
 
-def engineered_table(spark: SparkSession, data_dir: str) -> FeatureTable:
-    """The full engineered feature table of training and test listings (see the module text)."""
-    rows = all_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    train = training_rows(spark, data_dir)
-    levels = _levels(rows, ATTRIBUTES)
+def _with_narrow_features(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Listings with every feature that is one column whatever values the categories have."""
     ranks = broadcast_if_small(enc.rank_groups(rows, CATEGORIES, ROOMS))
     ranked = enc.attach_ranks(rows, ranks, CATEGORIES, ROOMS)
     ranked = with_bucket_sums(with_rank_products(ranked))
 
-    # Steps 1 and 4: indicators, loc weighted by its rank sum.
-    numeric = {c: c in ROOMS for c in ATTRIBUTES}
-    indicators = {}
-    for c in ATTRIBUTES:
-        for v in levels[c]:
-            hit = _indicator(c, v, numeric[c])
-            name = f"{c}_{v}"
-            if c == "loc" and v != "nan":
-                indicators[name] = F.when(hit, F.col("map_loc_sum_weighted").cast("double")) \
-                    .otherwise(F.lit(0.0))
-            else:
-                indicators[name] = F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))
-
     # Step 8: crossed key and its room means.
     ranked = ranked.withColumn("loc/title", cross_key("loc", "title"))
     means = enc.key_means(ranked, "loc/title", ROOMS, suffix="_mean").select(
@@ -130,6 +117,87 @@ def engineered_table(spark: SparkSession, data_dir: str) -> FeatureTable:
     codes = enc.ordinal_codes(ranked.where(F.col("split") == "train"), "loc/title")
     ranked = ranked.join(broadcast_if_small(codes.withColumnRenamed("_code", "_lt_code")),
                          "loc/title", "left")
+    return ranked
+
+
+def _narrow_columns() -> dict:
+    """Feature names and columns of what ``_with_narrow_features`` adds, in order."""
+    features = {c: F.col(f"_{c}_te") for c in ("loc", "title", "bedroom")}
+    features.update({m: F.col(m) for m in ROOMS if m != "bedroom"})
+    for g in CATEGORIES:
+        features.update({f"map_{g}_{m}": F.col(f"map_{g}_{m}") for m in ROOMS})
+        features[f"map_{g}_sum_weighted"] = F.col(f"map_{g}_sum_weighted")
+        features[f"N_{g}_weighted"] = F.col(f"N_{g}_weighted")
+    features["N_Unweighted"] = F.col("N_Unweighted")
+    features["loc/title"] = F.col("_lt_code")
+    features.update({f"loc/title_{m}_mean": F.col(f"`loc/title_{m}_mean`") for m in ROOMS})
+    features.update({c: F.col(c) for c in ("bedroom_check", "bathroom_check", "parking_space_check", "sum_weighted",
+                                           "mean_weighted", "N_log_weighted", "N_weighted")})
+    return features
+
+
+@dataclass
+class SparseFeatureTable:
+    """``rows`` has id, split, price, the narrow features, and ``per_category``: the features that exist
+    once per location, title or room count, as (feature number, value) wherever they aren't 0.
+    ``names`` has ``feature`` and ``name`` of these."""
+
+    rows: DataFrame
+    names: DataFrame
+
+
+def sparse_engineered_table(spark: SparkSession, data_dir: str) -> SparseFeatureTable:
+    """The engineered features of ``engineered_table`` without a column for every category value.
+
+    Each location's and each title's counts are put together once, and listings join them, so
+    categories may have any number of values and none of them reach the driver.
+    """
+    rows = all_rows(spark, data_dir)
+    ranked = _with_narrow_features(rows, training_rows(spark, data_dir))
+    counts = stored(enc.cross_counts(rows, CROSS_PAIRS).where(
+        ~((F.col("a_column") == "loc") & F.col("feature").startswith("parking_space_"))).drop("feature"), "cross-counts")
+    marks = {c: enc.feature_name(F.lit(c), F.col(c).cast("string")) for c in INDICATED}
+    indicators = rows.select(F.explode(F.array(*marks.values())).alias("name")).distinct()
+    names = stored(enc.numbered(indicators.union(counts.select("name")).distinct(), ["name"]).select(
+        F.col("position").alias("feature"), "name"), "feature-names")
+    blocks = counts.join(names, "name").groupBy("a_column", "a_value").agg(F.array_sort(F.collect_list(
+        F.struct("feature", F.col("count").cast("double").alias("value")))).alias("block"))
+    for c in CATEGORIES:
+        own = blocks.where(F.col("a_column") == c).select(F.col("a_value").alias(c), F.col("block").alias(f"_{c}_block"))
+        ranked = ranked.join(own, c, "left")
+    for c, mark in marks.items():
+        ranked = (ranked.withColumn("name", mark).join(names, "name").drop("name")
+                  .withColumnRenamed("feature", f"_{c}_mark"))
+    weight = {"loc": F.when(F.col("loc").isNull(), 1.0).otherwise(F.col("map_loc_sum_weighted").cast("double")),
+              "bathroom": F.lit(1.0)}
+    none = F.array().cast("array<struct<feature: bigint, value: double>>")
+    own = F.filter(F.array(*[F.struct(F.col(f"_{c}_mark").alias("feature"), weight[c].alias("value")) for c in INDICATED]),
+                   lambda f: f["value"] != 0)
+    narrow = [c.cast("double").alias(n) for n, c in _narrow_columns().items() if not _pruned(n)]
+    return SparseFeatureTable(ranked.select(
+        "id", "split", *narrow, F.concat(own, *[F.coalesce(f"_{c}_block", none) for c in CATEGORIES]).alias("per_category"),
+        "price"), names)
+
+
+def engineered_table(spark: SparkSession, data_dir: str) -> FeatureTable:
+    """The full engineered feature table of training and test listings (see the module text)."""
+    rows = all_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(spark, data_dir)
+    levels = _levels(rows, ATTRIBUTES)
+    ranked = _with_narrow_features(rows, train)
+
+    # Steps 1 and 4: indicators, loc weighted by its rank sum.
+    numeric = {c: c in ROOMS for c in ATTRIBUTES}
+    indicators = {}
+    for c in ATTRIBUTES:
+        for v in levels[c]:
+            hit = _indicator(c, v, numeric[c])
+            name = f"{c}_{v}"
+            if c == "loc" and v != "nan":
+                indicators[name] = F.when(hit, F.col("map_loc_sum_weighted").cast("double")) \
+                    .otherwise(F.lit(0.0))
+            else:
+                indicators[name] = F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))
 
     # Step 7: cross counts per group, one column per feature name (a pivot of the small count
     # table; columns get positional names). These blocks are joined last: the table is too wide

@@ -65,3 +65,30 @@ def test_names_that_differ_in_case_can_be_written(spark, tmp_path):
     rows = spark.createDataFrame([(1, "train", 1.0, 0.0, 9.0)], ["id", "split", "f0", "f1", "price"])
     FeatureTable(rows, ["loc_Lekki", "loc_lekki"], ["f0", "f1"]).named().write.parquet(f"{tmp_path}/t")
     assert spark.read.parquet(f"{tmp_path}/t").columns == ["id", "split", "loc_Lekki", "loc_lekki #1", "price"]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_sparse_features_equal_the_wide_ones(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    wide, sparse = recipe.engineered_table(spark, data_dir), recipe.sparse_engineered_table(spark, data_dir)
+    names = {r.feature: r.name for r in sparse.names.collect()}
+    plain = [c for c in sparse.rows.columns if c not in ("id", "split", "price", "per_category")]
+    assert set(plain) | set(names.values()) == set(wide.features)
+    expected = {(r["id"], r["split"]): {n: r[c] for n, c in zip(wide.features, wide.columns)} for r in wide.rows.collect()}
+    rows = sparse.rows.collect()
+    assert len(rows) == len(expected)
+    for r in rows:
+        own = expected[r["id"], r["split"]]
+        filled = {names[f.feature]: f.value for f in r.per_category}
+        assert len(filled) == len(r.per_category)
+        assert filled == {n: v for n, v in own.items() if n not in plain and v}
+        assert [r[c] for c in plain] == [pytest.approx(own[c]) if own[c] is not None else None for c in plain]
+
+
+def test_many_titles_need_no_columns(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("id", "concat('place ', id % 300) AS loc", "concat('house ', id) AS title",
+                                          "1.0D + id % 4 AS bedroom", "2.0D AS bathroom", "1.0D AS parking_space")
+    rows.where("id < 50000").selectExpr("*", "1000.0D + id AS price").write.parquet(f"{tmp_path}/house_train.parquet")
+    rows.where("id >= 50000").write.parquet(f"{tmp_path}/house_test.parquet")
+    table = recipe.sparse_engineered_table(spark, str(tmp_path))
+    assert table.rows.count() == 60_000 and table.names.count() > 60_000
