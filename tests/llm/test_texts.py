@@ -148,13 +148,48 @@ def test_mix_reaches_targets_and_repeats(spark):
         assert abs(taken - target) <= 45
 
 
-def test_backoff_scores_follow_the_definition(spark):
-    texts = ["a b c a b c", "a b d", "x", None, ""]
+def expected_score(texts: list[str | None], of: int) -> float | None:
+    """The definition word by word: counts of all other texts, the longest n-gram first."""
+    split = [(t or "").lower().split() for t in texts]
+
+    def count(gram: list[str]) -> int:
+        return sum(w[i:i + len(gram)] == gram for k, w in enumerate(split) if k != of for i in range(len(w) - len(gram) + 1))
+
+    total, score = sum(map(len, split)) - len(split[of]), 0.0
+    for i, word in enumerate(split[of]):
+        sizes = range(min(3, i + 1), 1, -1)
+        for steps, size in enumerate(sizes):
+            gram = split[of][i + 1 - size:i + 1]
+            if count(gram):
+                score += np.log(0.4 ** steps * count(gram) / count(gram[:-1]))
+                break
+        else:
+            score += np.log(0.4 ** len(sizes) * max(count([word]), 1) / max(total, 1))
+    return score if split[of] else None
+
+
+@pytest.mark.parametrize("block_words", [1, 60, 1_000_000])
+def test_backoff_scores_follow_the_definition(spark, block_words):
+    rng = np.random.default_rng(3)
+    texts = ["a b c a b c", "a b d", "A\tB\n\nd", "x", None, "", " \n", "x", "a " * 300, "É é"]
+    texts += [" ".join(rng.choice(list("abcdefgh"), int(rng.integers(1, 30)))) for _ in range(30)]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
-    scores = {r.doc_id: r for r in language_model.backoff_scores(docs).collect()}
-    # Of 10 words, a and b occur 3 times each and d once; "a b" occurs 3 times, "b d" once.
-    assert scores[1].log_score == pytest.approx(np.log(3 / 10) + np.log(3 / 3) + np.log(0.4 * 0.4 * 1 / 10))
-    assert scores[2].n_words == 1 and scores[3].log_score is None and scores[4].n_words == 0
+    scores = {r.doc_id: r for r in language_model.backoff_scores(docs, block_words=block_words).collect()}
+    assert len(scores) == len(texts)
+    for i, text in enumerate(texts):
+        expected = expected_score(texts, i)
+        assert scores[i].n_words == len((text or "").split())
+        assert scores[i].log_score == (None if expected is None else pytest.approx(expected))
+        if expected is not None:
+            assert scores[i].mean_log_score == pytest.approx(expected / scores[i].n_words)
+
+
+def test_backoff_scores_of_repeated_rows_and_missing_ids(spark):
+    docs = spark.createDataFrame([(None, "a b", None, None)] * 2 + [(1, "c", None, None)], DOCS)
+    rows = language_model.backoff_scores(docs).collect()
+    # Of the 3 words in the other rows one is "a", and "b" always follows it.
+    assert [r.log_score for r in rows if r.doc_id is None] == [pytest.approx(np.log(1 / 3))] * 2
+    assert [r.log_score for r in rows if r.doc_id == 1] == [pytest.approx(np.log(1 / 4))]
 
 
 @pytest.mark.parametrize("operator", [
