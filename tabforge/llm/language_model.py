@@ -61,7 +61,7 @@ def _blocks(block_words: int) -> Callable[[Batches], Batches]:
         return pa.RecordBatch.from_pydict({
             "block": [(TaskContext.get().partitionId() << 32) + number], "doc_ids": pa.array([ids], pa.list_(id_type)),
             "n_words": [len(at)], "lengths": [_packed(np.array([len(x) for x in texts]))],
-            "known": [_packed(known[by_count])], "words": [_packed(places[at])]})
+            "known": [_packed(np.diff(known[by_count], prepend=0))], "words": [_packed(places[at])]})
 
     def pack(batches: Batches) -> Batches:
         ids, texts, size, number, id_type = [], [], 0, 0, None
@@ -105,7 +105,7 @@ def _read_block(row: dict, order: int, bits: int) -> tuple[np.ndarray, np.ndarra
     lengths = _unpacked(row["lengths"])
     docs = np.repeat(np.arange(len(lengths)), lengths)
     places = np.arange(len(docs)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return docs, places, _grams(_unpacked(row["known"])[_unpacked(row["words"])], places, order, bits)
+    return docs, places, _grams(np.cumsum(_unpacked(row["known"]))[_unpacked(row["words"])], places, order, bits)
 
 
 def _own_counts(order: int, bits: int, partitions: int) -> Callable[[Batches], Batches]:
@@ -148,19 +148,19 @@ def _scores(order: int, bits: int, backoff: float, total: int) -> Callable[[pa.T
         if len(keys):
             counts = counts + np.concatenate([_unpacked(x.as_py()) for x in elsewhere.sort_by("part")["others"]])
         lengths = np.bincount(docs, minlength=len(block["doc_ids"][0]))
-        of = np.concatenate([docs[places >= size] for size in range(order)])
-        _, same, own = np.unique(at * len(lengths) + of, return_inverse=True, return_counts=True)
-        others = np.split(counts[at] - own[same], np.cumsum([len(x) for x in grams])[:-1])
-        scores = np.log(np.maximum(others[0], 1) / np.maximum(total - lengths, 1)[docs])
-        before = others[0]
-        for size in range(1, order):
+        scores, before = np.empty(len(docs)), None
+        for size, at in enumerate(np.split(at, np.cumsum([len(x) for x in grams])[:-1])):
             ends = np.flatnonzero(places >= size)
-            context = np.zeros(len(docs), np.int64)
-            context[places >= size - 1] = before
-            known = others[size] > 0
-            scores[ends[known]] = np.log(others[size][known] / context[ends[known] - 1])
-            scores[ends[~known]] += log(backoff)
-            before = others[size]
+            _, same, own = np.unique(at * len(lengths) + docs[ends], return_inverse=True, return_counts=True)
+            others = np.zeros(len(docs), np.int64)
+            others[ends] = counts[at] - own[same]
+            if size == 0:
+                scores[:] = np.log(np.maximum(others, 1) / np.maximum(total - lengths, 1)[docs])
+            else:
+                known = ends[others[ends] > 0]
+                scores[ends] += log(backoff)
+                scores[known] = np.log(others[known] / before[known - 1])
+            before = others
         sums = np.bincount(docs, scores, len(lengths))
         none = lengths == 0
         return pa.table({
@@ -171,7 +171,7 @@ def _scores(order: int, bits: int, backoff: float, total: int) -> Callable[[pa.T
     return score
 
 
-def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_words: int = 1_000_000) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_words: int = 1_500_000) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` and ``mean_log_score`` for every row of ``docs``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = stored(docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(
