@@ -14,7 +14,7 @@ kinds, or without a telling word, every document scores 0.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 from typing import NamedTuple
@@ -163,8 +163,18 @@ def _evidence(p: np.ndarray) -> float:
     return float(np.log(most / (1 - most)))
 
 
-def fit_spans(docs: DataFrame, labels: DataFrame, labelled: int = 8_000) -> SpanModel | None:
-    """The model learned from labelled documents, or nothing where they show nothing to learn."""
+def _drawn(texts: list[bytes], most: int, wanted: Callable[[list[bytes]], bool]) -> list[list[bytes]]:
+    """About ``most`` of the wanted stretches of whole texts, drawn by a hash; all if there are fewer."""
+    found = lambda: ((i, line) for i, text in enumerate(texts) for line in _stretches(text) if wanted(line))
+    limit = 2**64 * most // max(most, sum(1 for _ in found()))
+    return [line for i, line in found() if xxh3_64_intdigest(b" ".join(line), seed=i) < limit]
+
+
+def fit_spans(docs: DataFrame, labels: DataFrame, labelled: int = 8_000, stretches: int = 3_000) -> SpanModel | None:
+    """The model learned from labelled documents, or nothing where they show nothing to learn.
+
+    The field learns from about ``stretches`` lines with toxic words and as many of clean documents.
+    """
     rows = (labelled_sample(docs.select("doc_id", "text"), labels, "toxic", labelled)
             .where("text <> ''").toPandas().sort_values("doc_id", kind="stable"))
     texts = rows.text.str.encode("utf-8")
@@ -173,10 +183,9 @@ def fit_spans(docs: DataFrame, labels: DataFrame, labelled: int = 8_000) -> Span
     if not telling:
         return None
     tells = cache(lambda word: not telling.isdisjoint(word_features(word)))
-    marked = [line for text in toxic for line in _stretches(text) if any(map(tells, line))]
-    plain = [line for text in clean for line in _stretches(text)[:2]]
-    some = lambda lines, n: lines[::max(1, len(lines) // n)]
-    weights, moves = fit_field(some(marked, 2000) + some(plain, 2000), telling)
+    marked = _drawn(toxic, stretches, lambda line: any(map(tells, line)))
+    plain = _drawn(clean, stretches, lambda line: True)
+    weights, moves = fit_field(marked + plain, telling)
     tagger = Tagger(weights, moves)
     odds = np.array([_evidence(p) for part in np.array_split(texts.to_numpy(), len(rows) // 500 + 1)
                      if len(part) for p in tagger.tag(part.tolist())])
