@@ -21,11 +21,13 @@ def _str_val(x: str) -> str:
     return f"CASE WHEN {x} IN {MISSING_LIST} THEN NULL ELSE {x} END"
 
 
-_CLASSIFIED = f"""
+def classified_records(lines: str) -> str:
+    """The expressions ``classified`` and ``records``: the lines of a table, and the listings of valid ones."""
+    return f"""
 cleaned AS (
   SELECT *, regexp_replace(regexp_replace(line, chr(13) || '$', ''), '^' || chr(65279), '') AS text,
          CASE WHEN ends_with(file_name, '-train.csv') THEN 'train' ELSE 'test' END AS split
-  FROM listing_csv_lines
+  FROM {lines}
 ), fielded AS (
   SELECT *, list_transform(regexp_extract_all(',' || text, '{_FIELDS}', 1),
               lambda x: CASE WHEN starts_with(x, '"')
@@ -46,16 +48,19 @@ cleaned AS (
     trim(text) = '' OR text = header AS skipped
   FROM fielded
 ), records AS (
-  SELECT file_name, line_no, split, TRY_CAST(f[1] AS BIGINT) AS id, {_str_val('f[2]')} AS loc,
+  SELECT line_id, file_name, line_no, split, TRY_CAST(f[1] AS BIGINT) AS id, {_str_val('f[2]')} AS loc,
          {_str_val('f[3]')} AS title, {_num_val('f[4]')} AS bedroom,
          {_num_val('f[5]')} AS bathroom, {_num_val('f[6]')} AS parking_space,
          CASE WHEN split = 'train' THEN {_num_val('f[7]')} END AS price
   FROM classified WHERE NOT skipped AND reason IS NULL
 )"""
 
+
+_CLASSIFIED = classified_records("listing_csv_lines")
+
 CSV_INGEST_SQL = f"""
 WITH {_CLASSIFIED}
-SELECT * FROM records
+SELECT * EXCLUDE (line_id) FROM records
 """
 
 CSV_QUARANTINE_SQL = f"""

@@ -49,6 +49,7 @@ TABLE_SCHEMAS = {
     "submission_template": TEMPLATE_SCHEMA,
     "listing_revisions": REVISION_SCHEMA,
     "listing_csv_lines": CSV_LINES_SCHEMA,
+    "listing_csv_redeliveries": CSV_LINES_SCHEMA,
 }
 
 

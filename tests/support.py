@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 LISTING_TABLES = ("house_train", "house_test", "submission_template", "listing_csv_lines",
-                  "listing_revisions")
+                  "listing_csv_redeliveries", "listing_revisions")
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
