@@ -23,7 +23,7 @@ from tabforge.plans.recipe import (FeatureTable, baseline_table, engineered_tabl
                                    sparse_engineered_table)
 from tabforge.plans.validation import submitted
 from tabforge.session import checkpoint_root
-from tabforge.sources.listings import ROOMS
+from tabforge.sources.listings import ROOMS, training_rows
 
 K = 5
 RATE043_DEPTH6 = tf.BoostingPreset("rate043_depth6", 0.043, 6, 1000)
@@ -81,14 +81,20 @@ def fold_fits(spark: SparkSession, data_dir: str, feature_set: str = "engineered
         training_matrix(spark, data_dir, feature_set, k), preset, list(range(1, k + 1))))
 
 
-def _cv_table(spark: SparkSession, matrix: DataFrame, models: dict) -> DataFrame:
-    """RMSE of every fold under its own model, and their unweighted mean as fold 0."""
+def _own_predictions(matrix: DataFrame, models: dict) -> DataFrame:
+    """``id``, ``fold``, ``label`` and ``prediction`` of every row, by the model that has its fold left out."""
     parts = [matrix.where(F.col("fold") == f).select(
-        F.lit(f).alias("fold"), (F.col("label") - tf.prediction(m, F.col("features"))).alias("error"))
+        "id", F.lit(f).alias("fold"), "label", tf.prediction(m, F.col("features")).alias("prediction"))
         for f, m in models.items()]
-    errors = parts[0]
+    out = parts[0]
     for part in parts[1:]:
-        errors = errors.unionByName(part)
+        out = out.unionByName(part)
+    return out
+
+
+def _cv_table(spark: SparkSession, matrix: DataFrame, models: dict) -> DataFrame:
+    """RMSE of every fold under its own model, and their unweighted mean as fold 0."""
+    errors = _own_predictions(matrix, models).select("fold", (F.col("label") - F.col("prediction")).alias("error"))
     per_fold = errors.groupBy("fold").agg(F.count("*").alias("n"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"))
     return per_fold.unionByName(per_fold.agg(
         F.lit(0).alias("fold"), F.sum("n").alias("n"), F.avg("rmse").alias("rmse")))
@@ -109,6 +115,29 @@ def cv_score_engineered(spark: SparkSession, data_dir: str) -> DataFrame:
     return _boosted_cv(spark, data_dir, "engineered")
 
 
+def segment_errors(scored: DataFrame) -> DataFrame:
+    """``n``, ``mean_price``, ``rmse`` and ``bias`` of predictions by location, title, bedrooms and price band.
+
+    Every row counts once in each of the four segments; a missing value is a segment value of its own.
+    A price band is a tenth of a decade, and missing for prices that aren't above 0.
+    """
+    band = F.when(F.col("price") > 0, F.floor(10 * F.log10("price")).cast("int"))
+    values = {"loc": F.col("loc"), "title": F.col("title"), "bedroom": F.col("bedroom"), "price_band": band}
+    segments = F.array(*[F.struct(F.lit(name).alias("segment"), value.cast("string").alias("value"))
+                         for name, value in values.items()])
+    error = F.col("prediction") - F.col("price")
+    return scored.select("price", "prediction", F.inline(segments)).groupBy("segment", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean_price"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias"))
+
+
+def cv_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the price model errs: out-of-fold errors of the boosted trees on engineered features."""
+    models = {f: m.trees for f, m in fold_fits(spark, data_dir, "engineered").items()}
+    scored = _own_predictions(training_matrix(spark, data_dir, "engineered", K), models)
+    return segment_errors(training_rows(spark, data_dir).join(scored.select("id", "prediction"), "id"))
+
+
 def _fold_predictions(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
     test = test_matrix(spark, data_dir, feature_set)
     parts = [test.select("id", F.lit(f).alias("fold"), tf.prediction(m.trees, F.col("features")).alias("prediction"))
