@@ -33,8 +33,9 @@ FEATURE_BITS = 18
 WORD = regex.compile(r"[^\x20\x09-\x0D]+")
 EDGES = ".,;:!?\"'()[]«»¡¿…*%#$&"
 REMEMBERED_WORDS = 500_000
-#: Lines are tagged in stretches of this many words at most.
-STRETCH_WORDS = 200
+#: Lines are tagged in stretches of this many words at most, each together with so many words of the
+#: line before and after it, so that its own words are tagged as in the whole line.
+STRETCH_WORDS, CONTEXT_WORDS = 200, 40
 
 
 def _stretches(text: bytes) -> list[list[bytes]]:
@@ -43,6 +44,16 @@ def _stretches(text: bytes) -> list[list[bytes]]:
             for at in range(0, len(words), STRETCH_WORDS)]
 
 
+def _in_context(text: bytes) -> list[tuple[list[bytes], int, int]]:
+    """The same stretches with the words around them, and where their own words start and end therein."""
+    out = []
+    for words in map(bytes.split, text.split(b"\n")):
+        for at in range(0, len(words), STRETCH_WORDS):
+            first, end = max(0, at - CONTEXT_WORDS), min(len(words), at + STRETCH_WORDS)
+            out.append((words[first:end + CONTEXT_WORDS], at - first, end - first))
+    return out
+
+
 class SpanModel(NamedTuple):
     """Feature weights, transition scores (from clean or toxic to clean or toxic), calibration."""
 
@@ -144,8 +155,8 @@ class Tagger:
         return sum([self.weights[f >> (64 - FEATURE_BITS)] for f in word_features(word)], self.weights[-1])
 
     def tag(self, texts: list[bytes]) -> list[np.ndarray]:
-        parts = [_stretches(text) for text in texts]
-        lines = [line for part in parts for line in part]
+        parts = [_in_context(text) for text in texts]
+        lines = [line for part in parts for line, _, _ in part]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         for word in set().union(*lines) - self.known.keys():
@@ -153,7 +164,12 @@ class Tagger:
         lengths = np.array([len(line) for line in lines], dtype=np.int64)
         scores = np.fromiter(map(self.known.__getitem__, chain.from_iterable(lines)), float, lengths.sum())
         p, _ = marginals(scores, lengths, self.moves)
-        ends = np.cumsum([0] + [sum(map(len, part)) for part in parts])
+        starts = (np.cumsum(lengths) - lengths).tolist()
+        own = np.zeros(len(p), dtype=bool)
+        for at, (_, first, end) in zip(starts, chain.from_iterable(parts), strict=True):
+            own[at + first:at + end] = True
+        ends = np.cumsum([0] + [sum(end - first for _, first, end in part) for part in parts])
+        p = p[own]
         return [p[a:b] for a, b in zip(ends, ends[1:])]
 
 

@@ -28,6 +28,17 @@ def test_quality_separates_held_out_junk(spark):
     assert quality.fit_quality(docs, labels.where("quality = 1")) is None
 
 
+def test_long_lines_are_tagged_as_one_chain():
+    rng = np.random.default_rng(4)
+    words = [b"w%d" % n for n in rng.integers(0, 50, 1500)]
+    tagger = toxic_spans.Tagger(rng.normal(0, 2, (1 << toxic_spans.FEATURE_BITS) + 1), np.array([[0.8, -0.8], [-0.5, 0.9]]))
+    short, found, none = tagger.tag([b"w1 w2\n\nw3", b"w4\n" + b" ".join(words), b""])
+    scores = np.array([tagger.known[w] for w in words])
+    whole, _ = toxic_spans.marginals(scores, np.array([len(words)]), tagger.moves)
+    assert (len(short), len(found), len(none)) == (3, 1501, 0)
+    assert np.abs(found[1:] - whole).max() < 1e-4
+
+
 def test_toxic_words_are_found_with_their_places(spark):
     rng = np.random.default_rng(2)
     # "grobian" and "lump" stand for insults.
