@@ -77,4 +77,6 @@ def change_summary(changes: DataFrame) -> DataFrame:
 
 def relisted_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where asking prices rise or fall when listings are delivered again."""
-    return change_summary(price_changes(training_rows(spark, data_dir), priced_records(training_lines(spark, data_dir))))
+    # Finding each price's place reads the records several times; their lines are parsed once.
+    records = stored(priced_records(training_lines(spark, data_dir)), "delivered-records")
+    return change_summary(price_changes(training_rows(spark, data_dir), records))
