@@ -111,3 +111,17 @@ def test_segments_hold_the_errors_of_the_validation(spark, small_dir):
     squares = (segments.n * segments.rmse ** 2).groupby(segments.segment).sum()
     assert squares.tolist() == pytest.approx([(folds.n * folds.rmse ** 2).sum()] * 4)
     assert set(segments.groupby("segment").n.sum()) == {folds.n.sum()} and (segments.rmse >= segments.bias.abs() - 1e-6).all()
+
+
+def test_features_held_per_category_give_the_same_trees_as_columns():
+    rng = np.random.default_rng(5)
+    value, x = rng.integers(0, 12, 600), rng.integers(0, 5, (600, 2)).astype(float)
+    bins = rng.integers(0, 4, (12, 6)).astype(np.uint8)
+    y = 3.0 * (bins[value, 2] > 1) + x[:, 0] + rng.random(600)
+    preset, wide = tf.BoostingPreset("t", 0.3, 3, 60, patience=5), np.concatenate([x, bins[value]], axis=1)
+    narrow = np.concatenate([x, value[:, None]], axis=1)
+    one = tf.fit_boosted(wide[100:], y[100:], wide[:100], y[:100], preset)
+    other = tf.fit_boosted(narrow[100:], y[100:], narrow[:100], y[:100], preset, [tf.CategoryTable(2, bins)])
+    assert other.losses["mae"] == pytest.approx(one.losses["mae"])
+    assert other.trees.predict(narrow) == pytest.approx(one.trees.predict(wide))
+    assert np.delete(tf.importances(other.trees), 2) == pytest.approx(tf.importances(one.trees))

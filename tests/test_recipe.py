@@ -92,3 +92,22 @@ def test_many_titles_need_no_columns(spark, tmp_path):
     rows.where("id >= 50000").write.parquet(f"{tmp_path}/house_test.parquet")
     table = recipe.sparse_engineered_table(spark, str(tmp_path))
     assert table.rows.count() == 60_000 and table.names.count() > 60_000
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_models_learn_from_every_engineered_feature(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    wide, table = recipe.engineered_table(spark, data_dir), recipe.model_table(spark, data_dir)
+    names = [name for name in table.features if name is not None] + table.repeated
+    assert sorted(names) == sorted(wide.features)
+    assert table.rows.count() == wide.rows.count()
+    assert len(table.features) == len(table.columns) + sum(t.bins.shape[1] for t in table.tables)
+
+
+def test_listings_stay_narrow_for_models_with_many_titles(spark, tmp_path):
+    rows = spark.range(25_000).selectExpr("id", "concat('place ', id % 30) AS loc", "concat('house ', id) AS title",
+                                          "1.0D + id % 4 AS bedroom", "2.0D AS bathroom", "1.0D AS parking_space")
+    rows.where("id < 22000").selectExpr("*", "1000.0D + id AS price").write.parquet(f"{tmp_path}/house_train.parquet")
+    rows.where("id >= 22000").write.parquet(f"{tmp_path}/house_test.parquet")
+    table = recipe.model_table(spark, str(tmp_path))
+    assert table.rows.count() == 25_000 and len(table.columns) < 20
