@@ -212,16 +212,17 @@ def bootstrap_mean_interval(values: DataFrame, value_col: str, group_cols: Seque
     exploded = values.select(*group_cols, id_col, value_col, rep)
     h = F.xxhash64(F.lit(seed), F.col(id_col), F.col("_r"))
     u = (F.abs(h % F.lit(1 << 30)).cast("double")) / F.lit(float(1 << 30))
-    w = poisson_weight(u)
-    per_rep = exploded.groupBy(*group_cols, "_r").agg(
-        F.try_divide(F.sum(w * F.col(value_col)), F.sum(w).cast("double")).alias("_m"))
+    # Each draw is a column of its own, so it is made once, and rows that aren't drawn are never summed.
+    drawn = exploded.withColumn("_u", u).withColumn("_w", poisson_weight(F.col("_u"))).where("_w > 0")
+    per_rep = drawn.groupBy(*group_cols, "_r").agg(
+        F.try_divide(F.sum(F.col("_w") * F.col(value_col)), F.sum("_w").cast("double")).alias("_m"))
     alpha = (1 - level) / 2
     intervals = per_rep.groupBy(*group_cols).agg(
         F.percentile(F.col("_m"), F.lit(alpha)).alias("ci_low"),
         F.percentile(F.col("_m"), F.lit(1 - alpha)).alias("ci_high"))
     point = values.groupBy(*group_cols).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                                             F.avg(value_col).alias("mean"))
-    return point.join(intervals, group_cols).select(*group_cols, "n", "mean", "ci_low", "ci_high")
+    return point.join(intervals, group_cols, "left").select(*group_cols, "n", "mean", "ci_low", "ci_high")
 
 
 def top_by(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
