@@ -4,6 +4,7 @@ checked against DuckDB over the same tables."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabforge.plans import recipe
 from tabforge.plans.listing_sql import LISTING_CTES
@@ -85,6 +86,13 @@ def test_sparse_features_equal_the_wide_ones(spark, request, which):
         assert [r[c] for c in plain] == [pytest.approx(own[c]) if own[c] is not None else None for c in plain]
 
 
+def test_listings_with_equal_lists_lie_together(spark, small_dir):
+    rows = recipe.sparse_engineered_table(spark, small_dir).rows.select(
+        "per_category", F.spark_partition_id().alias("part")).collect()
+    changes = sum(a != b for a, b in zip(rows, rows[1:]))
+    assert changes < len(set(map(str, rows))) * 1.3 < 0.9 * len(rows)
+
+
 def test_many_titles_need_no_columns(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("id", "concat('place ', id % 300) AS loc", "concat('house ', id) AS title",
                                           "1.0D + id % 4 AS bedroom", "2.0D AS bathroom", "1.0D AS parking_space")
