@@ -139,9 +139,11 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def file_summary(classified: DataFrame) -> DataFrame:
     """Per file: lines, valid records, rejected and skipped lines, distinct ids, and valid records
     repeating the text of the line just before them."""
-    prev = classified.select("file_name", (F.col("line_no") + 1).alias("line_no"),
-                             F.col("text").alias("_prev_text"))
-    with_prev = classified.join(prev, ["file_name", "line_no"], "left")
+    # A digest stands for the text, so that the join sorts short rows however long the lines are.
+    digest = F.unhex(F.sha2("text", 256))
+    prev = classified.select("file_name", (F.col("line_no") + 1).alias("line_no"), digest.alias("_previous"))
+    with_prev = classified.select("file_name", "line_no", "split", "status", "id", digest.alias("_own")).join(
+        prev, ["file_name", "line_no"], "left")
     valid = F.col("status") == "valid"
     return with_prev.groupBy("file_name").agg(
         F.first("split").alias("split"),
@@ -150,5 +152,5 @@ def file_summary(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "rejected").cast("bigint").alias("rejected"),
         F.count_if(F.col("status") == "skipped").cast("bigint").alias("skipped"),
         F.count_distinct(F.when(valid, F.col("id"))).cast("bigint").alias("distinct_ids"),
-        F.count_if(valid & (F.col("text") == F.col("_prev_text"))).cast("bigint")
+        F.count_if(valid & (F.col("_own") == F.col("_previous"))).cast("bigint")
         .alias("repeated_lines"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabforge.plans import ingest as g
 from tabforge.plans import ingest_sql as s
 from tabforge.session import checkpoint_root
-from tabforge.sources.csv_lines import classify_lines, read_csv_lines
+from tabforge.sources.csv_lines import classify_lines, file_summary, read_csv_lines
 from tabforge.sources.listings import CSV_LINES_SCHEMA, read_raw
 from tests.support import assert_matches_sql
 
@@ -112,3 +112,10 @@ def test_empty_ids_and_very_long_fields(spark, tmp_path):
     assert [found[i].status for i in (1, 2, 3, 4)] == ["skipped", "rejected", "rejected", "valid"]
     assert (found[2].reason, found[3].reason) == ("bad_id", "field_count")
     assert found[4].title == title.replace('""', '"')
+
+
+def test_file_summary_moves_no_texts(spark, small_dir, capsys):
+    lines = spark.read.parquet(f"{small_dir}/listing_csv_lines.parquet")
+    file_summary(classify_lines(lines)).explain("formatted")
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
+    assert moved and not any("text#" in part or "line#" in part for part in moved)
