@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def test_all_rows_of_a_fold_validate_its_model_where_a_fit_sees_a_sample(spark):
     assert len(unvalidated.trees.values) == 150 and unvalidated.valid_rows == 0
 
 
+def test_large_folds_learn_from_every_row(spark):
+    """Labels that differ only in a few of many equal rows reach the leaves in full."""
+    rows = spark.range(250_000).select(F.col("id"), (F.col("id") % 2 + 1).cast("int").alias("fold"),
+                                       F.when(F.col("id") < 200, 1000.0).otherwise(0.0).alias("label"))
+    matrix = rows.withColumn("features", array_to_vector(F.array(F.lit(1.0), (F.col("id") % 10).cast("double"))))
+    fits = tf.fit_folds(matrix, tf.BoostingPreset("t", 0.5, 2, 3), [1, 2])
+    assert [fit.trees.base for fit in fits.values()] == pytest.approx([0.8, 0.8])
+    assert sum(len(t.values) for t in tf.fit_forests(matrix, [1], trees=2, depth=2, per_task=2)[1]) == 2
+
+
 def test_forest_beats_the_mean(spark):
     matrix = _matrix(spark)
     forest = tf.fit_forests(matrix, [1], trees=20, depth=6)[1]
