@@ -172,10 +172,9 @@ def encoded(text: Column, ranks: dict[bytes, int]) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, split = WordEncoder(ranks), regex.compile(SPLIT_PATTERN).findall
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
             ids, counts = [], []
-            for start, end in _slices([len(t) for t in texts], SLICE_CHARS):
-                words = [split(t) for t in texts[start:end]]
+            for start, end in _slices([len(t.as_py() or "") for t in batch], SLICE_CHARS):
+                words = [split(t.as_py() or "") for t in batch[start:end]]
                 encoder.learn(set().union(*words))
                 rows = [encoder.encode(w) for w in words]
                 ids += rows

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from tabforge.llm.components import connected_components
-from tabforge.session import stored
+from tabforge.session import small_batches, stored
 
 SHINGLE_WORDS = 5
 SAMPLES, BAND_VALUES, SKETCH_BITS, WHOLE_BITS = 128, 4, 512, 1024
@@ -105,10 +105,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts reach the threshold."""
     out, last, kept = [], None, None
-    for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
+    for a, b in zip(left, right, strict=True):
+        a = a.as_py()
         if kept is None or a != last:
             last, kept = a, shingles(a)
-        other = shingles(b)
+        other = shingles(b.as_py())
         both = len(np.intersect1d(kept, other, assume_unique=True))
         out.append(both > 0 and 100 * both >= SIMILAR_PERCENT * (len(kept) + len(other) - both))
     return pa.array(out, pa.bool_())
@@ -142,6 +143,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest id that links reach; ``kept`` marks the document that has it.
     """
+    with small_batches(docs.sparkSession):
+        return _groups(docs)
+
+
+def _groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     signed = stored(texts.mapInArrow(
         _signatures, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, same binary, "

@@ -154,7 +154,8 @@ def quality_score(weights: list[np.ndarray] | None, text: Column, source: Column
     def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             out = []
-            for t, s, n in zip(*(c.to_pylist() for c in columns), strict=True):
+            for row in zip(*columns, strict=True):
+                t, s, n = (value.as_py() for value in row)
                 odds = -30.0 if not t else (log_odds(content_view(t), weights[0])
                                             + log_odds(page_view(t, s, n), weights[1]))
                 out.append(0.0 if not t else float(1 / (1 + np.exp(-np.clip(odds, -30, 30)))))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -197,3 +199,20 @@ def test_backoff_scores_of_repeated_rows_and_missing_ids(spark):
     lambda docs: mixing.mixed(docs, [3, 1, 2], 1.5, 2)])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_comparing_long_texts_holds_one_pair_at_a_time():
+    texts = pa.array([f"{i} " + "some words that repeat " * 5000 for i in range(100)])
+    tracemalloc.start()
+    try:
+        assert all(near_duplicates.similar.func(texts, texts).to_pylist())
+        assert tracemalloc.get_traced_memory()[1] < texts.nbytes / 2
+    finally:
+        tracemalloc.stop()
+
+
+def test_near_duplicates_leave_the_batch_size_as_it_was(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    near_duplicates.near_duplicate_groups(spark.createDataFrame([(1, words(1, 20), None, "x")], DOCS)).collect()
+    assert spark.conf.get(key) == before
