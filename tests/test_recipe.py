@@ -119,3 +119,15 @@ def test_listings_stay_narrow_for_models_with_many_titles(spark, tmp_path):
     rows.where("id >= 22000").write.parquet(f"{tmp_path}/house_test.parquet")
     table = recipe.model_table(spark, str(tmp_path))
     assert table.rows.count() == 25_000 and len(table.columns) < 20
+
+
+def test_statistics_for_models_share_one_set_of_listings(spark, small_dir, monkeypatch):
+    made, every = spark.sparkContext.accumulator(0), recipe.all_rows(spark, small_dir)
+
+    @F.udf("boolean")
+    def counted(_):
+        made.add(1)
+        return True
+
+    monkeypatch.setattr(recipe, "all_rows", lambda *_: every.where(counted.asNondeterministic()("id")))
+    assert recipe.model_table(spark, small_dir).rows.count() == made.value == every.count()
