@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -136,3 +138,13 @@ def test_features_held_per_category_give_the_same_trees_as_columns():
     assert other.losses["mae"] == pytest.approx(one.losses["mae"])
     assert other.trees.predict(narrow) == pytest.approx(one.trees.predict(wide))
     assert np.delete(tf.importances(other.trees), 2) == pytest.approx(tf.importances(one.trees))
+
+
+def test_deep_trees_hold_the_sums_of_few_nodes():
+    rng = np.random.default_rng(1)
+    grower = tf.Grower(rng.integers(0, 255, (5000, 40)).astype(np.uint8))
+    tracemalloc.start()
+    columns = grower.grow(rng.random(5000), np.ones(5000), 9, 1)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(columns) == 511 and peak < 10_000_000
