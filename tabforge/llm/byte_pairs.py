@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+|"
                  r" ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Characters that are encoded at once, and encoded words that a task remembers.
-SLICE_CHARS = 4_000_000
-REMEMBERED_WORDS = 400_000
+SLICE_CHARS = 500_000
+REMEMBERED_WORDS = 100_000
 #: Longer words take a round for each of very many merges; a heap orders theirs.
 LONG_WORD_BYTES = 256
 
@@ -165,23 +165,28 @@ def _slices(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def encode_texts(batches: Iterator[pa.Array], ranks: dict[bytes, int]) -> Iterator[pa.Array]:
+    """Lists of token ids; only the words of a slice of each batch are in memory at once."""
+    encoder, split = WordEncoder(ranks), regex.compile(SPLIT_PATTERN).findall
+    for batch in batches:
+        ids, counts = [], []
+        for start, end in _slices([len(t.as_py() or "") for t in batch], SLICE_CHARS):
+            words = [split(t.as_py() or "") for t in batch[start:end]]
+            encoder.learn(set().union(*words))
+            rows = [encoder.encode(w) for w in words]
+            ids += rows
+            counts += [len(r) // 4 for r in rows]
+        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        values = np.frombuffer(b"".join(ids), dtype="<i4")
+        yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
 def encoded(text: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of a text column, as an array of integers."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, split = WordEncoder(ranks), regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
-            ids, counts = [], []
-            for start, end in _slices([len(t.as_py() or "") for t in batch], SLICE_CHARS):
-                words = [split(t.as_py() or "") for t in batch[start:end]]
-                encoder.learn(set().union(*words))
-                rows = [encoder.encode(w) for w in words]
-                ids += rows
-                counts += [len(r) // 4 for r in rows]
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            values = np.frombuffer(b"".join(ids), dtype="<i4")
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+        yield from encode_texts(batches, ranks)
 
     return encode(text)
 

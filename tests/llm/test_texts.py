@@ -216,3 +216,13 @@ def test_near_duplicates_leave_the_batch_size_as_it_was(spark):
     before = spark.conf.get(key)
     near_duplicates.near_duplicate_groups(spark.createDataFrame([(1, words(1, 20), None, "x")], DOCS)).collect()
     assert spark.conf.get(key) == before
+
+
+def test_words_of_a_large_batch_are_not_in_memory_at_once():
+    ranks = {bytes([b]): b for b in range(256)} | {b" the": 256}
+    texts = pa.array([" the" * 2500] * 400)
+    tracemalloc.start()
+    ids = next(byte_pairs.encode_texts(iter([texts]), ranks))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.to_pylist() == [[256] * 2500] * 400 and peak < 30_000_000
