@@ -1,9 +1,8 @@
 """Byte-level byte-pair encoding and decoding of a text column.
 
-The merges run as recursive DuckDB queries inside each Spark task: the positions of every new
-distinct word join the merge table, and each word contracts its leftmost pair of the lowest rank
-until no pair is left. Words repeat, so a task keeps what it has encoded in a bounded memory.
-Decoding joins token ids with the vocabulary and puts the bytes together in order.
+A task merges many new words at once: in every round each word contracts its leftmost pair of the
+lowest rank, until no pair is left. Words repeat, so a task keeps what it has encoded in a bounded
+memory. Decoding takes the bytes of each token id from the vocabulary, one after another.
 
 Empty and missing texts give an empty list of ids; missing ids decode to no bytes. Special-token
 strings in a text are ordinary text. Rows are independent, so repeated rows give equal results.
@@ -15,7 +14,6 @@ import base64
 import heapq
 from collections.abc import Iterator
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
@@ -28,30 +26,12 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+|"
 #: Characters that are encoded at once, and encoded words that a task remembers.
 SLICE_CHARS = 500_000
 REMEMBERED_WORDS = 100_000
+#: Bytes of words that are merged at once.
+TABLE_BYTES = 1 << 17
 #: Longer words take a round for each of very many merges; a heap orders theirs.
 LONG_WORD_BYTES = 256
-
-# Keyed by word, so that a word's last state replaces the one before and memory doesn't grow with the rounds.
-CONTRACT_SQL = """
-WITH RECURSIVE contracted(word, tokens) USING KEY (word) AS (
-    SELECT word, tokens FROM words
-    UNION
-    SELECT word, tokens[:(best & 65535) - 1] || [(best >> 16)::INTEGER] || tokens[(best & 65535) + 2:]
-    FROM (
-        SELECT word, any_value(tokens) AS tokens, min((merges.merged::BIGINT << 16) | place) AS best
-        FROM (SELECT word, tokens, unnest(range(1, len(tokens))) AS place FROM contracted) AS positions
-        JOIN merges ON merges.pair = (tokens[place]::BIGINT << 32) | tokens[place + 1]
-        GROUP BY word
-    )
-)
-SELECT word, tokens FROM contracted
-"""
-
-DECODE_SQL = """
-SELECT text, list(vocabulary.bytes ORDER BY place) AS parts
-FROM ids JOIN vocabulary USING (token)
-GROUP BY text
-"""
+#: Stands for a pair that doesn't merge.
+NO_MERGE = np.iinfo(np.int64).max
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -67,13 +47,11 @@ class WordEncoder:
         self.ranks = ranks
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}
-        pairs = [((ranks[t[:i]] << 32) | ranks[t[i:]], rank) for t, rank in ranks.items()
-                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.db = _database()
-        merges = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()),
-                           "merged": pa.array([m for _, m in pairs], pa.int32())})
-        self.db.register("merge_rows", merges)
-        self.db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
+        #: Stands before and after a word; no pair has it.
+        self.edge = max(ranks.values()) + 1
+        pairs = np.array([(ranks[t[:i]] * self.edge + ranks[t[i:]], rank) for t, rank in ranks.items()
+                          for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks], dtype=np.int64).reshape(-1, 2)
+        self.pairs, self.merged = np.append(pairs[np.argsort(pairs[:, 0])], [[NO_MERGE, 0]], axis=0).T.copy()
 
     def encode(self, words: list[str]) -> bytes:
         return b"".join(map(self.known.__getitem__, words))
@@ -92,28 +70,52 @@ class WordEncoder:
             elif len(raw) > LONG_WORD_BYTES:
                 self.known[word] = merge_long_word(raw, self.ranks)
             else:
-                merging.append(word)
-        if merging:
-            self._contract(merging)
-
-    def _contract(self, words: list[str]) -> None:
-        raw = [w.encode() for w in words]
-        offsets = np.concatenate([[0], np.cumsum([len(r) for r in raw])]).astype(np.int32)
-        tokens = self.single[np.frombuffer(b"".join(raw), dtype=np.uint8)]
-        self.db.register("words", pa.table({
-            "word": pa.array(np.arange(len(words), dtype=np.int32)),
-            "tokens": pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens))}))
-        done = self.db.sql(CONTRACT_SQL).to_arrow_table().combine_chunks()
-        self.db.unregister("words")
-        lists = done.column("tokens").chunk(0)
-        ids, ends = lists.flatten().to_numpy().astype("<i4").tobytes(), lists.offsets.to_numpy()
-        ends = (ends - ends[0]) * 4
-        for i, word in enumerate(done.column("word").to_pylist()):
-            self.known[words[word]] = ids[ends[i]:ends[i + 1]]
+                merging.append((word, raw))
+        # Words of similar length fill a table without much room left over.
+        merging.sort(key=lambda pair: len(pair[1]))
+        for start, end in _slices([1 << len(raw).bit_length() for _, raw in merging], TABLE_BYTES):
+            self._merge(merging[start:end])
+
+    def _keys(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """What orders the pairs of a word: the rank of the merged token, then the place."""
+        pair = left * self.edge + right
+        at = np.searchsorted(self.pairs, pair)
+        found = (self.pairs[at] == pair) & (left < self.edge) & (right < self.edge)
+        return np.where(found, self.merged[at] << 16 | place, NO_MERGE)
+
+    def _merge(self, words: list[tuple[str, bytes]]) -> None:
+        """Encode words; each has a column of the tables below, between two edges."""
+        sizes = np.array([len(raw) for _, raw in words])
+        inside = np.arange(sizes.max()) < sizes[:, None]
+        tokens = np.full((sizes.max() + 2, len(words)), self.edge, dtype=np.int64)
+        tokens[1:-1].T[inside] = self.single[np.frombuffer(b"".join(raw for _, raw in words), dtype=np.uint8)]
+        place = np.arange(len(tokens))[:, None]
+        before, after = (np.repeat(place + step, len(words), axis=1) for step in (-1, 1))
+        keys, word = self._keys(tokens[:-1], tokens[1:], place[:-1]), np.arange(len(words))
+        while True:
+            best = keys.min(axis=0)
+            if (best == NO_MERGE).any():
+                left = best != NO_MERGE
+                keys, word, best = keys[:, left], word[left], best[left]
+            if not len(word):
+                break
+            merged, at, column = best >> 16, best & 65535, np.arange(len(word))
+            gone, first = after[at, word], before[at, word]
+            last = after[gone, word]
+            tokens[at, word], tokens[gone, word] = merged, -1
+            after[at, word], before[last, word] = last, at
+            keys[gone, column] = NO_MERGE
+            keys[at, column] = self._keys(merged, tokens[last, word], at)
+            keys[first, column] = self._keys(tokens[first, word], merged, first)
+        tokens = tokens[1:-1].T
+        left = inside & (tokens >= 0)
+        ids, ends = tokens[left].astype("<i4").tobytes(), np.cumsum(left.sum(axis=1) * 4).tolist()
+        for (known, _), start, end in zip(words, [0, *ends], ends):
+            self.known[known] = ids[start:end]
 
 
 def merge_long_word(raw: bytes, ranks: dict[bytes, int]) -> bytes:
-    """The same merges as the recursive query, in an order kept by a heap."""
+    """The same merges for one word, in an order kept by a heap."""
     parts: list[bytes | None] = [raw[i:i + 1] for i in range(len(raw))]
     after, before = list(range(1, len(raw) + 1)), list(range(-1, len(raw) - 1))
     heap: list[tuple[int, int, bytes]] = []
@@ -139,20 +141,6 @@ def merge_long_word(raw: bytes, ranks: dict[bytes, int]) -> bytes:
     return np.array([ranks[p] for p in parts if p is not None], dtype="<i4").tobytes()
 
 
-def _database() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-
-
-def _joined(lists: pa.ListArray) -> Iterator[bytes]:
-    """Each list's byte strings as one; they lie next to each other in memory."""
-    parts = lists.flatten().cast(pa.binary())
-    _, ends, data = parts.buffers()
-    at = np.frombuffer(ends, dtype=np.int32)[parts.offset:]
-    bounds = at[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-    raw = data.to_pybytes() if data else b""
-    return (raw[a:b] for a, b in zip(bounds, bounds[1:]))
-
-
 def _slices(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows whose sizes add up to the limit, one row at least."""
     start = total = 0
@@ -191,30 +179,27 @@ def encoded(text: Column, ranks: dict[bytes, int]) -> Column:
     return encode(text)
 
 
+def decode_texts(batches: Iterator[pa.Array], ranks: dict[bytes, int]) -> Iterator[pa.Array]:
+    """The bytes of each list of token ids."""
+    vocabulary = pa.array(list(ranks), pa.binary())
+    place = np.zeros(max(ranks.values()) + 1, dtype=np.int32)
+    place[list(ranks.values())] = np.arange(len(ranks))
+    for batch in batches:
+        ids = batch.flatten()
+        tokens = vocabulary.take(pa.array(place[ids.fill_null(0).to_numpy()], mask=ids.is_null().to_numpy(zero_copy_only=False)))
+        # The tokens' bytes lie next to each other, so a text is what lies between its first and last.
+        _, ends, raw = tokens.buffers()
+        texts = np.concatenate([[0], np.cumsum(batch.value_lengths().fill_null(0).to_numpy())])
+        bounds = np.frombuffer(ends, dtype=np.int32)[texts] if len(ids) else texts.astype(np.int32)
+        yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds), raw])
+
+
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that a column of token ids stands for."""
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        db = _database()
-        db.register("vocabulary_rows", pa.table({
-            "token": pa.array(list(ranks.values()), pa.int32()),
-            "bytes": pa.array(list(ranks), pa.binary())}))
-        db.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary_rows")
-        for batch in batches:
-            sizes = [n or 0 for n in batch.value_lengths().to_pylist()]
-            texts = [b""] * len(batch)
-            for start, end in _slices(sizes, SLICE_CHARS // 4):
-                flat = batch.slice(start, end - start).flatten()
-                db.register("ids", pa.table({
-                    "text": pa.array(np.repeat(np.arange(start, end), sizes[start:end])),
-                    "place": pa.array(np.arange(len(flat))), "token": flat}))
-                done = db.sql(DECODE_SQL).to_arrow_table().combine_chunks()
-                db.unregister("ids")
-                if done.num_rows:
-                    for text, joined in zip(done["text"].to_pylist(), _joined(done["parts"].chunk(0)), strict=True):
-                        texts[text] = joined
-            yield pa.array(texts, pa.binary())
+        yield from decode_texts(batches, ranks)
 
     return decode(ids)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import time
 import tracemalloc
 
 import numpy as np
@@ -226,3 +227,22 @@ def test_words_of_a_large_batch_are_not_in_memory_at_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert ids.to_pylist() == [[256] * 2500] * 400 and peak < 30_000_000
+
+
+def test_many_new_words_merge_faster_together_than_one_by_one(spark):
+    ranks = byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    # Made-up words of 5 to 24 letters.
+    rng = np.random.default_rng(3)
+    new = {"".join(map(chr, rng.integers(97, 123, rng.integers(5, 25)))) for _ in range(30_000)}
+    encoder, start = byte_pairs.WordEncoder(ranks), time.process_time()
+    encoder.learn(new)
+    together, start = time.process_time() - start, time.process_time()
+    alone = {word: byte_pairs.merge_long_word(word.encode(), ranks) for word in new}
+    assert encoder.known == alone and together < time.process_time() - start
+
+
+def test_missing_ids_decode_to_nothing():
+    ranks = {b"a": 3, b"bc": 0}
+    batches = [pa.array([None, [3, None, 0], [], [0]], pa.list_(pa.int32())).slice(at) for at in (0, 1, 3, 4)]
+    decoded = [texts.to_pylist() for texts in byte_pairs.decode_texts(iter(batches), ranks)]
+    assert decoded == [[b"", b"abc", b"", b"bc"], [b"abc", b"", b"bc"], [b"bc"], []]
