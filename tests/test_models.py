@@ -148,3 +148,16 @@ def test_deep_trees_hold_the_sums_of_few_nodes():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(columns) == 511 and peak < 10_000_000
+
+
+def test_columns_that_vary_together_are_added_up_once():
+    rng = np.random.default_rng(2)
+    one, other = rng.integers(0, 200, (2, 5000))
+    binned = np.stack([one, other, one // 2, np.zeros(5000), other % 7], axis=1).astype(np.uint8)
+    parts = list(tf.joined_columns(binned))
+    assert [columns.tolist() for columns, _, _ in parts] == [[0, 2], [1, 4]]
+    assert all((bins[number] == binned[:, columns]).all() for columns, number, bins in parts)
+    assert tf.Grower(binned).places.shape == (5000, 2)
+    y = (one > 120) + 2.0 * (other % 7 > 3) + rng.random(5000) / 10
+    columns, bins, *_ = tf.Grower(binned).grow(y, np.ones(5000), 2, 1)
+    assert (columns[0], bins[0]) == (4, 3) and set(columns[1:]) <= {0, 2}
